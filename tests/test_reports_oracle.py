@@ -1,0 +1,34 @@
+"""Each report against its SQL statement, run by DuckDB over the same tables."""
+
+import pytest
+
+from helpers import assert_rows_match_either, duck, exact_rates, rows_of_pandas, rows_of_spark
+from ledgerlake.plans import reports as r
+from ledgerlake.sources.tables import Tables
+
+CASES = [
+    ("blocked_accounts_by_client", r.blocked_accounts_by_client, r.BLOCKED_ACCOUNTS_BY_CLIENT_SQL),
+    ("client_operation_totals", r.client_operation_totals, r.CLIENT_OPERATION_TOTALS_SQL),
+    ("most_active_client", r.most_active_client, r.MOST_ACTIVE_CLIENT_SQL),
+    ("clients_with_most_operations", r.clients_with_most_operations, r.CLIENTS_WITH_MOST_OPERATIONS_SQL),
+    ("turnover_by_currency", r.turnover_by_currency, r.TURNOVER_BY_CURRENCY_SQL),
+    ("small_operations_on_day", r.small_operations_on_day, r.SMALL_OPERATIONS_ON_DAY_SQL),
+    ("client_wealth", r.client_wealth, r.CLIENT_WEALTH_SQL),
+    ("average_by_city", r.average_by_city, r.AVERAGE_BY_CITY_SQL),
+    ("daily_average", r.daily_average, r.DAILY_AVERAGE_SQL),
+    ("depositor_spending", r.depositor_spending, r.DEPOSITOR_SPENDING_SQL),
+    ("credit_ranking", r.credit_ranking, r.CREDIT_RANKING_SQL),
+]
+
+
+@pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_report_matches_sql(spark, data_root, name, report, sql, scale):
+    base = f"{data_root}/{scale}"
+    actual = rows_of_spark(report(Tables(spark, base)))
+    expected = rows_of_pandas(duck(sql, base))
+    # Where an exact rouble total is a tie such as x.5, adding double products
+    # in another order can land on either side; the exact-decimal statement
+    # of the same SQL then decides.
+    expected_exact = rows_of_pandas(duck(exact_rates(sql), base))
+    assert_rows_match_either(actual, expected, expected_exact)
