@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _city_key(value: str) -> str:
@@ -21,13 +22,13 @@ def _name_key(value: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", value).lower().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def city_key(s: pd.Series) -> pd.Series:
     """NFKC form, lower case, surrounding white space removed."""
     return s.map(_city_key, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(s: pd.Series) -> pd.Series:
     """NFKC form, lower case, trimmed, inner white-space runs made one space."""
     return s.map(_name_key, na_action="ignore")
