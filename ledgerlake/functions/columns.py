@@ -57,15 +57,18 @@ def month_start(d) -> Column:
 
 
 def whole_months(start, end) -> Column:
-    """Whole calendar months from start to end; 0 when end is not later; null on a null date."""
+    """Whole calendar months from start to end (Jan 31 to Feb 28 is 0); 0 when end is not later."""
     s, e = col(start), col(end)
-    months = F.floor(F.months_between(e, s, roundOff=False)).cast("int")
-    return F.when(s.isNull() | e.isNull(), F.lit(None).cast("int")).when(e <= s, F.lit(0)).otherwise(months)
+    months = ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)
+              - F.when(F.dayofmonth(e) < F.dayofmonth(s), 1).otherwise(0))
+    return F.when(s.isNull() | e.isNull(), F.lit(None).cast("int")).when(e <= s, F.lit(0)).otherwise(months.cast("int"))
 
 
 def full_years(birth, as_of) -> Column:
     """Completed years from a birth date to a day."""
-    return F.floor(F.months_between(col(as_of), col(birth), roundOff=False) / 12).cast("int")
+    b, a = col(birth), col(as_of)
+    before_birthday = (F.month(a) < F.month(b)) | ((F.month(a) == F.month(b)) & (F.dayofmonth(a) < F.dayofmonth(b)))
+    return (F.year(a) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
 # ---------------------------------------------------------------- feed fields
