@@ -21,6 +21,16 @@ def to_roubles(amount, rate) -> Column:
     return col(amount).cast("double") * col(rate)
 
 
+def roubles_exact(amount, rate) -> Column:
+    """Amount times rate in decimal arithmetic (rate to 8 places), for sums that must not
+    depend on the order in which partitions are added; convert once with ``as_double``."""
+    return col(amount).cast("decimal(19,0)") * col(rate).cast("decimal(18,8)")
+
+
+def as_double(x) -> Column:
+    return col(x).cast("double")
+
+
 def round_half_even(x, scale: int = 0) -> Column:
     """Round a double to ``scale`` places, ties to the even neighbour."""
     return F.bround(col(x), scale)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import to_roubles
+from ledgerlake.functions.columns import roubles_exact
 
 # Largest row count a dimension may have to be broadcast; wider tables take a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
@@ -54,11 +54,12 @@ def operation_totals_by_account(operation: DataFrame, currency: DataFrame) -> Da
     """One row per account: operation rows with a known currency and their rouble total.
 
     Rows are first summed per (account, currency) in whole units, which is
-    exact and combines map-side, and converted once per group.
+    exact and combines map-side, and converted once per group. The rouble
+    total is a decimal, so later sums give the same value in any order.
     """
     per_pair = (operation.where(F.col("id_account").isNotNull() & F.col("id_currency").isNotNull())
                 .groupBy("id_account", "id_currency")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     return (per_pair.join(rates(currency), "id_currency", "inner")
             .groupBy("id_account")
-            .agg(F.sum("n").alias("n"), F.sum(to_roubles("s", "rate")).alias("rub")))
+            .agg(F.sum("n").alias("n"), F.sum(roubles_exact("s", "rate")).alias("rub")))

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import city_of, full_years, month_start, round_half_even, to_roubles, whole_months
+from ledgerlake.functions.columns import (as_double, city_of, full_years, month_start, round_half_even,
+                                          roubles_exact, to_roubles, whole_months)
 from ledgerlake.functions.text import city_key
 from ledgerlake.operators.joins import bounded_broadcast, links, rates
 from ledgerlake.sources.tables import Tables
@@ -39,7 +40,7 @@ def currency_turnover_by_day(t) -> DataFrame:
            .groupBy("id_currency", "date").agg(F.count(F.lit(1)).alias("operations"), F.sum("amount").alias("s")))
     return (per.join(bounded_broadcast(_currency(t)), "id_currency", "inner")
             .select(F.col("id_currency").alias("id"), "name", "date", "operations",
-                    round_half_even(to_roubles("s", "rate")).alias("sum_rub")))
+                    round_half_even(as_double(roubles_exact("s", "rate"))).alias("sum_rub")))
 
 
 CURRENCY_TURNOVER_BY_DAY_SQL = """

@@ -7,9 +7,10 @@ a joint account counts in full for each owner and a repeated link twice.
 
 Plans reduce each fact table to one row per account (or per account and
 currency) before joining the ownership links, then attach client names
-after the per-client aggregation. Rouble values are amount × rate; summing
-whole amounts per currency first and converting once is exact up to the
-final multiplication.
+after the per-client aggregation. Rouble values are amount × rate. Whole
+amounts are summed per currency first (exact, combined map-side), converted
+once, and rouble totals are added as decimals, so a total and its rounding
+do not depend on how Spark partitions the work.
 
 The ``*_SQL`` constants state each report in plain SQL over the same
 tables; the tests compare the Spark plans with them on DuckDB.
@@ -22,7 +23,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import city_of, mean_half_away, round_half_even, to_roubles
+from ledgerlake.functions.columns import (as_double, city_of, mean_half_away, round_half_even, roubles_exact,
+                                          to_roubles)
 from ledgerlake.operators.joins import links, operation_totals_by_account, rates, with_names
 from ledgerlake.operators.ranking import global_rank
 from ledgerlake.sources.tables import Tables
@@ -65,7 +67,7 @@ def client_operation_totals(t) -> DataFrame:
                   .agg(F.sum("n").alias("count_operation"), F.sum("rub").alias("rub")))
     return (with_names(per_client, t["client"])
             .select("id", "name", F.col("count_operation").cast("long"),
-                    round_half_even("rub").alias("sum_operation")))
+                    round_half_even(as_double("rub")).alias("sum_operation")))
 
 
 CLIENT_OPERATION_TOTALS_SQL = """
@@ -113,7 +115,7 @@ def turnover_by_currency(t) -> DataFrame:
     return (per_currency.join(rates(t["currency"]), "id_currency", "inner")
             .join(F.broadcast(currency), "id_currency", "inner")
             .select(F.col("id_currency").alias("id"), "name",
-                    round_half_even(to_roubles("s", "rate")).alias("sum_operations"))
+                    round_half_even(as_double(roubles_exact("s", "rate"))).alias("sum_operations"))
             .orderBy(F.asc_nulls_last("sum_operations"), F.asc("id")))
 
 
@@ -147,11 +149,11 @@ def client_wealth(t) -> DataFrame:
     """Rouble total of each client's account balances, largest first (nulls first)."""
     accounts = (t["account"].select(F.col("id").alias("id_account"), "balance", "id_currency")
                 .join(rates(t["currency"]), "id_currency", "inner")
-                .select("id_account", to_roubles("balance", "rate").alias("value")))
+                .select("id_account", roubles_exact("balance", "rate").alias("value")))
     per_client = (_owner_links(t).join(accounts, "id_account", "inner")
                   .groupBy("id_client").agg(F.sum("value").alias("value")))
     return (with_names(per_client, t["client"])
-            .select("id", "name", round_half_even("value").alias("balance_in_rub"))
+            .select("id", "name", round_half_even(as_double("value")).alias("balance_in_rub"))
             .orderBy(F.desc_nulls_first("balance_in_rub"), F.asc("id")))
 
 
@@ -193,8 +195,8 @@ def daily_average(t) -> DataFrame:
     joined = per_pair.join(rates(t["currency"]), "id_currency", "inner")
     counted = F.when(F.col("rate").isNotNull(), F.col("c")).otherwise(F.lit(0))
     return (joined.groupBy("date")
-            .agg(F.sum(to_roubles("s", "rate")).alias("total"), F.sum(counted).alias("values"))
-            .select("date", round_half_even(F.when(F.col("values") > 0, F.col("total") / F.col("values")))
+            .agg(F.sum(roubles_exact("s", "rate")).alias("total"), F.sum(counted).alias("values"))
+            .select("date", round_half_even(F.when(F.col("values") > 0, as_double("total") / F.col("values")))
                     .alias("sum"))
             .orderBy(F.desc_nulls_first("sum"), F.asc_nulls_first("date")))
 
