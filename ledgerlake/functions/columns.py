@@ -97,9 +97,9 @@ def feed_date(s) -> Column:
     """
     t = F.regexp_replace(col(s), r"\s", "")
     parts = F.split(t, "/")
-    day = F.element_at(parts, 1).try_cast("int")
-    month = F.element_at(parts, 2).try_cast("int")
-    year = F.element_at(parts, 3).try_cast("int") + 2000
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    year = F.try_element_at(parts, F.lit(3)).try_cast("int") + 2000
     shaped = t.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")
     in_range = (year <= 9999) & month.between(1, 12) & day.between(1, 31)
     made = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")

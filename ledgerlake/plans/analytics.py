@@ -343,7 +343,8 @@ WHERE r.amount IS NOT NULL
 def _by_city_key(per_raw_city: DataFrame, key_name: str = "city") -> DataFrame:
     """Attach the normalised city key to rows grouped by raw city text (``raw_city``)."""
     keys = per_raw_city.select("raw_city").distinct().withColumn(key_name, city_key("raw_city"))
-    return per_raw_city.join(bounded_broadcast(keys), "raw_city", "inner").where(
+    # no hint: adaptive execution broadcasts the key map once its real size is known
+    return per_raw_city.join(keys, "raw_city", "inner").where(
         F.col(key_name).isNotNull() & (F.col(key_name) != ""))
 
 
