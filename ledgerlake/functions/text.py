@@ -7,12 +7,17 @@ cities or names), never to every operation row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship these small functions inside each task, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _city_key(value: str) -> str:
     return unicodedata.normalize("NFKC", value).lower().strip()
