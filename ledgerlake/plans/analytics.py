@@ -45,7 +45,7 @@ def currency_turnover_by_day(t) -> DataFrame:
 
 CURRENCY_TURNOVER_BY_DAY_SQL = """
 SELECT c.id, c.name, o.date, count(*) AS operations,
-       round_even(sum(o.amount * c.exchange2_rub), 0) + 0.0 AS sum_rub
+       round_even(sum(o.amount * CAST(c.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum_rub
 FROM operation o JOIN currency c ON o.id_currency = c.id
 GROUP BY c.id, c.name, o.date
 """

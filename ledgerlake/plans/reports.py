@@ -13,7 +13,9 @@ once, and rouble totals are added as decimals, so a total and its rounding
 do not depend on how Spark partitions the work.
 
 The ``*_SQL`` constants state each report in plain SQL over the same
-tables; the tests compare the Spark plans with them on DuckDB.
+tables; the tests compare the Spark plans with them on DuckDB. Rounded
+rouble totals there take the rate as an exact decimal, so the statement
+fixes the value to round without depending on the order of additions.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def client_operation_totals(t) -> DataFrame:
 
 CLIENT_OPERATION_TOTALS_SQL = """
 SELECT client.id, client.name, count(*) AS count_operation,
-       round_even(sum(operation.amount * currency.exchange2_rub), 0) + 0.0 AS sum_operation
+       round_even(sum(operation.amount * CAST(currency.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum_operation
 FROM operation
 JOIN account a ON operation.id_account = a.id
 JOIN accountclient ac ON a.id = ac.id_account
@@ -121,7 +123,7 @@ def turnover_by_currency(t) -> DataFrame:
 
 TURNOVER_BY_CURRENCY_SQL = """
 SELECT currency.id, currency.name,
-       round_even(sum(o.amount * currency.exchange2_rub), 0) + 0.0 AS sum_operations
+       round_even(sum(o.amount * CAST(currency.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum_operations
 FROM currency JOIN operation o ON currency.id = o.id_currency
 GROUP BY currency.id, currency.name
 ORDER BY sum_operations NULLS LAST
@@ -159,7 +161,7 @@ def client_wealth(t) -> DataFrame:
 
 CLIENT_WEALTH_SQL = """
 SELECT client.id, client.name,
-       round_even(sum(ac.balance * c.exchange2_rub), 0) + 0.0 AS balance_in_rub
+       round_even(sum(ac.balance * CAST(c.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS balance_in_rub
 FROM client
 JOIN accountclient a ON client.id = a.id_client
 JOIN account ac ON a.id_account = ac.id
@@ -202,7 +204,7 @@ def daily_average(t) -> DataFrame:
 
 
 DAILY_AVERAGE_SQL = """
-SELECT date, round_even(avg(amount * c.exchange2_rub), 0) + 0.0 AS sum
+SELECT date, round_even(avg(amount * CAST(c.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum
 FROM operation JOIN currency c ON operation.id_currency = c.id
 GROUP BY date
 ORDER BY sum DESC NULLS FIRST
