@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import email_ok, normalized_phone, phone_ok
 from ledgerlake.functions.text import name_key
+from ledgerlake.operators.joins import rates
 from ledgerlake.schema import BANK_TABLES, FOREIGN_KEYS, WIDTHS
 from ledgerlake.sources.tables import Tables
 
@@ -24,6 +25,42 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# Blank-padded fixed-width text columns: (table, column) -> width.
+FIXED_WIDTHS = {("client", "phone_number"): 11, ("account", "number"): 22, ("account", "inn"): 10,
+                ("account", "bik"): 9}
+
+
+def conform_to_schema(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Cast rows to a table's declared types; return (accepted rows, rejected rows with a reason).
+
+    Fractions going into whole-number columns are rounded half away from
+    zero; numbers going into text are written as text; fixed-width text is
+    blank-padded. A value that does not convert, is out of range for its
+    type, or is longer than its declared width rejects the row, with the
+    first failing column named in ``reason``.
+    """
+    from ledgerlake.schema import table_schema
+    from pyspark.sql.types import IntegralType
+    fields = table_schema(table).fields
+    converted, problems = [], []
+    for f in fields:
+        source = F.col(f.name)
+        if isinstance(f.dataType, IntegralType):
+            value = F.round(source.try_cast("decimal(38,10)")).try_cast(f.dataType)
+        else:
+            value = source.try_cast(f.dataType)
+        width = WIDTHS.get((table, f.name))
+        if width is not None:
+            too_long = F.length(F.rtrim(value)) > width
+            if (table, f.name) in FIXED_WIDTHS:
+                value = F.when(~too_long, F.rpad(value, width, " ")).otherwise(value)
+            problems.append(F.when(too_long, F.lit(f"{f.name}: longer than {width}")))
+        problems.append(F.when(source.isNotNull() & value.isNull(), F.lit(f"{f.name}: not a {f.dataType.simpleString()}")))
+        converted.append(value.alias(f.name))
+    checked = df.select(*converted, F.coalesce(*problems).alias("reason"))
+    return (checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull()))
+
+
 def primary_key_violations(t) -> DataFrame:
     """Null or repeated ids in each of the ten tables, with their number of rows."""
     frames = []
@@ -131,6 +168,34 @@ def blocked_account_operations(t) -> DataFrame:
             .join(blocked, "id_account", "left_semi").select("id", "id_account", "amount", "date").distinct())
 
 
+def account_currency_mismatch(t) -> DataFrame:
+    """Operations booked in a currency other than their account's, with their rouble value.
+
+    One row per distinct operation id whose account exists and has a
+    currency different from the operation's (both non-null). ``rub`` is
+    amount × the operation currency's rate (null if that currency or rate
+    is unknown).
+    """
+    accounts = t["account"].select(F.col("id").alias("id_account"), F.col("id_currency").alias("account_currency"))
+    ops = (t["operation"].select("id", "id_account", "id_currency", "amount").distinct()
+           .where(F.col("id_account").isNotNull() & F.col("id_currency").isNotNull()))
+    return (ops.join(accounts, "id_account", "inner")
+            .where(F.col("account_currency").isNotNull() & (F.col("account_currency") != F.col("id_currency")))
+            .join(rates(t["currency"]), "id_currency", "left")
+            .select("id", "id_account", "account_currency", F.col("id_currency").alias("operation_currency"),
+                    "amount", (F.col("amount").cast("double") * F.col("rate")).alias("rub")))
+
+
+ACCOUNT_CURRENCY_MISMATCH_SQL = """
+SELECT o.id, o.id_account, a.id_currency AS account_currency, o.id_currency AS operation_currency, o.amount,
+       o.amount * c.exchange2_rub AS rub
+FROM (SELECT DISTINCT id, id_account, id_currency, amount FROM operation) o
+JOIN account a ON o.id_account = a.id
+LEFT JOIN currency c ON c.id = o.id_currency
+WHERE a.id_currency IS NOT NULL AND o.id_currency IS NOT NULL AND a.id_currency <> o.id_currency
+"""
+
+
 def duplicate_passports(t) -> DataFrame:
     """Passport numbers (trimmed) held by two or more client rows, with the client ids."""
     number = F.trim(F.col("passport_num"))
@@ -242,6 +307,10 @@ def blocked_account_operations_job(spark, tables_dir):
     return blocked_account_operations(Tables(spark, tables_dir))
 
 
+def account_currency_mismatch_job(spark, tables_dir):
+    return account_currency_mismatch(Tables(spark, tables_dir))
+
+
 def duplicate_passports_job(spark, tables_dir):
     return duplicate_passports(Tables(spark, tables_dir))
 

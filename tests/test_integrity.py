@@ -19,6 +19,7 @@ SQL_CASES = [
     ("blocked_account_operations", g.blocked_account_operations, g.BLOCKED_ACCOUNT_OPERATIONS_SQL),
     ("duplicate_passports", g.duplicate_passports, g.DUPLICATE_PASSPORTS_SQL),
     ("operation_dedup", g.deduplicated_operations, g.OPERATION_DEDUP_SQL),
+    ("account_currency_mismatch", g.account_currency_mismatch, g.ACCOUNT_CURRENCY_MISMATCH_SQL),
 ]
 
 
@@ -133,3 +134,22 @@ def test_operation_dedup_writes_table(spark, data_root, tmp_path):
     out = g.write_operation_dedup(t, str(tmp_path / "clean"))
     assert out.count() == t["operation"].select("id").distinct().count()
     assert out.columns == t["operation"].columns
+
+
+def test_conform_to_schema_casts_pads_and_rejects(spark):
+    # made-up rows for the test
+    df = spark.createDataFrame([(1, 27.5, "Omsk, A", "2023-05-16", "true", 20, 7, 1),
+                                (2, 2147483648.0, "x", "2023-05-16", "false", 20, 7, 1),
+                                (3, -0.5, "y" * 101, "2023-05-16", None, 20, 7, 1),
+                                (4, 1.0, "z", "not a date", None, 20, 7, 1)],
+                               "id long, amount double, place string, date string, blocked string, "
+                               "id_currency long, id_account long, id_card long")
+    accepted, rejected = g.conform_to_schema(df, "operation")
+    assert [(r.id, r.amount) for r in accepted.orderBy("id").collect()] == [(1, 28)]
+    reasons = {r.id: r.reason for r in rejected.collect()}
+    assert reasons[2].startswith("amount") and reasons[3].startswith("place") and reasons[4].startswith("date")
+    acc = spark.createDataFrame([(1, "123", 5)], "id long, number string, balance long")
+    acc = acc.selectExpr("id", "number", "balance", "null as blocked", "'1' as inn", "'2' as bik", "1 as id_currency")
+    ok, _ = g.conform_to_schema(acc, "account")
+    row = ok.first()
+    assert row.number == "123" + " " * 19 and row.inn == "1" + " " * 9
