@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (as_double, city_of, full_years, month_start, round_half_even,
                                           roubles_exact, to_roubles, whole_months)
+from ledgerlake.functions.loans import payoff
 from ledgerlake.functions.text import city_key
 from ledgerlake.operators.joins import bounded_broadcast, links, rates
 from ledgerlake.sources.tables import Tables
@@ -389,29 +390,17 @@ FROM operation WHERE place IS NOT NULL GROUP BY place ORDER BY operations DESC,
 
 # -------------------------------------------------------- loans and deposits
 
-def credit_payoff_months(t, max_months: int = 1200) -> DataFrame:
+def credit_payoff_months(t) -> DataFrame:
     """Monthly payments needed to repay each credit at its rate, and their total.
 
     Each month the balance grows by rate / 12 and then the payment (or the
-    rest of the balance) is paid. The schedule runs as a fold over month
-    numbers inside one expression, per credit row, on the executors.
+    rest of the balance) is paid; a credit not repaid within 1200 months,
+    or with a missing sum, rate or payment, gets nulls. The schedule is
+    stepped a whole Arrow batch of credits at a time.
     """
-    factor = F.lit(1.0) + F.col("interest_rate") / 12
-    start = F.struct(F.col("sum").cast("double").alias("b"), F.lit(0).alias("m"), F.lit(0.0).alias("p"))
-
-    def step(acc, _month):
-        grown = acc["b"] * factor
-        pay = F.least(F.col("payment_month").cast("double"), grown)
-        return F.when(acc["b"] <= 0, acc).otherwise(
-            F.struct((grown - pay).alias("b"), (acc["m"] + 1).alias("m"), (acc["p"] + pay).alias("p")))
-
-    plan = F.aggregate(F.sequence(F.lit(1), F.lit(max_months)), start, step)
-    usable = F.col("sum").isNotNull() & F.col("interest_rate").isNotNull() & F.col("payment_month").isNotNull()
-    done = usable & (F.col("plan.b") <= 0)
-    return (t["credit"].select("id", "sum", "interest_rate", "payment_month")
-            .withColumn("plan", F.when(usable, plan))
-            .select("id", F.when(done, F.col("plan.m")).cast("int").alias("months"),
-                    F.when(done, F.col("plan.p")).alias("total_paid")))
+    plan = payoff(F.col("sum"), F.col("interest_rate"), F.col("payment_month"))
+    return (t["credit"].select("id", plan.alias("plan"))
+            .select("id", F.col("plan.months").alias("months"), F.col("plan.total_paid").alias("total_paid")))
 
 
 def deposit_value_at_end(t) -> DataFrame:
