@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.ranking import number_by
 from ledgerlake.schema import BANK_TABLES, TABLE_DDL, columns_of
+from ledgerlake.session import checkpointed
 
 # Currency codes in the order their ids 1..21 are given; DZD is listed twice.
 CURRENCY_CODES = ["AUD", "EUR", "DZD", "USD", "GBP", "CNY", "MXN", "NOK", "PLN", "RUB", "TRY", "CHF", "JPY",
@@ -36,6 +37,7 @@ STREETS = ["Лесная", "Садовая", "Школьная", "Новая", "
 STREET_KINDS = ["ул.", "пер.", "пр.", "наб.", "ш."]
 MAIL_DOMAINS = ["example.com", "example.org", "example.net"]
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXY"  # hash tokens use A..Y
+DIGITS_25 = "0123456789ABCDEFGHIJKLMNO"  # base-25 digits as written by conv
 
 FIRST_DAY = dt.date(1930, 1, 1)
 LOAN_START = dt.date(1991, 12, 1)
@@ -75,11 +77,19 @@ def rand_choice(seed: int, name: str, values, *keys, skew: bool = False) -> Colu
 
 
 def rand_token(seed: int, name: str, length: int, *keys) -> Column:
-    """``length`` capital letters A..Y."""
-    letters = F.array(*[F.lit(c) for c in LETTERS])
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)),
-                                    lambda i: F.element_at(letters, (F.pmod(_hash(seed, name, *keys, i), 25) + 1)
-                                                           .cast("int"))), "")
+    """``length`` capital letters A..Y.
+
+    Each hash gives up to 13 letters as its base-25 digits (``conv``), and
+    ``translate`` maps the digits 0-9, A-O onto the letters A-Y.
+    """
+    pieces, part = [], 0
+    while length > 0:
+        width = min(13, length)
+        value = F.pmod(_hash(seed, name, *keys, F.lit(part)), F.lit(25 ** width))
+        pieces.append(F.lpad(F.conv(value.cast("string"), 10, 25), width, "0"))
+        length -= width
+        part += 1
+    return F.translate(F.concat(*pieces), DIGITS_25, LETTERS)
 
 
 def rand_digits(seed: int, name: str, length: int, *keys) -> Column:
@@ -136,11 +146,14 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
                        rand_digits(seed, "passport", 10, cid).alias("passport_num"),
                        rand_token(seed, "password", 25, cid).alias("password_hash"),
                        rand_token(seed, "secret", 25, cid).alias("secret_q_hash")))
+    clients = checkpointed(clients)  # parent of every other table: materialise once
 
     owners = clients.where("confirmed").select(F.col("id").alias("id_client"))
     accounts = _explode_count(owners, rand_int(seed, "accounts", 0, 4, F.col("id_client")), "k")
+    client_keys = (base["client"] * 4 + 4, (base["client"] + n) * 4 + 3)
     accounts = number_by(accounts.withColumn("key", F.col("id_client") * 4 + F.col("k")), "key", "n",
-                         start=base["account"])
+                         start=base["account"], key_range=client_keys)
+    last_account = base["account"] + 4 * n
     aid = F.col("n")
     accounts = accounts.select(
         aid.alias("id"), "id_client",
@@ -150,13 +163,15 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
         rand_digits(seed, "inn", 10, aid).alias("inn"),
         rand_digits(seed, "bik", 9, aid).alias("bik"),
         rand_int(seed, "currency", 1, len(CURRENCY_CODES) - 1, aid).alias("id_currency"))
+    accounts = checkpointed(accounts)
     accountclient = accounts.select((F.col("id") - base["account"] + base["accountclient"]).alias("id"),
                                     F.col("id").alias("id_account"), "id_client")
     open_accounts = accounts.where(~F.col("blocked")).select(F.col("id").alias("id_account"), "id_client")
 
     oid = F.col("id_account")
     credits = _explode_count(open_accounts, rand_int(seed, "credits", 0, 2, oid), "k")
-    credits = number_by(credits.withColumn("key", oid * 2 + F.col("k")), "key", "id", start=base["credit"])
+    credits = number_by(credits.withColumn("key", oid * 2 + F.col("k")), "key", "id", start=base["credit"],
+                        key_range=((base["account"] + 1) * 2, last_account * 2 + 1))
     ck = F.col("key")
     credits = credits.select(
         "id", rand_int(seed, "credit_sum", 10 ** 3, 10 ** 6, ck).cast("int").alias("sum"),
@@ -166,7 +181,8 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
         rand_date(seed, "credit_end", as_of, HORIZON_END, ck).alias("date_end"), "id_account")
 
     deposits = open_accounts.where(rand_int(seed, "deposits", 0, 1, oid) == 1)
-    deposits = number_by(deposits, "id_account", "id", start=base["deposit"])
+    deposits = number_by(deposits, "id_account", "id", start=base["deposit"],
+                         key_range=(base["account"] + 1, last_account))
     deposits = deposits.select(
         "id", rand_int(seed, "deposit_sum", 10 ** 3, 10 ** 6, oid).cast("int").alias("sum"),
         F.greatest(F.lit(0.2), rand_unit(seed, "deposit_rate", oid)).alias("interest_rate"),
@@ -174,7 +190,10 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
         rand_date(seed, "deposit_end", as_of, HORIZON_END, oid).alias("date_end"), "id_account")
 
     cards = _explode_count(open_accounts, rand_int(seed, "cards", 1, 4, F.col("id_client")), "k")
-    cards = number_by(cards.withColumn("key", oid * 4 + F.col("k")), "key", "n", start=base["card"])
+    cards = number_by(cards.withColumn("key", oid * 4 + F.col("k")), "key", "n", start=base["card"],
+                      key_range=((base["account"] + 1) * 4, last_account * 4 + 3))
+    last_card = base["card"] + 4 * (last_account - base["account"])
+    cards = checkpointed(cards)
     kid = F.col("n")
     card = cards.select(kid.alias("id"), rand_int(seed, "type", 0, 2, kid).cast("smallint").alias("type"),
                         rand_token(seed, "number", 25, kid).alias("number_hash"),
@@ -184,15 +203,14 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
     accountcard = cards.select((kid - base["card"] + base["accountcard"]).alias("id"), "id_account",
                                kid.alias("id_card"))
 
-    ranked = F.array_sort(F.transform(F.sequence(F.lit(1), F.lit(20)),
-                                      lambda i: F.struct(_hash(seed, "card_currency", F.col("id"), i).alias("h"),
-                                                         i.cast("long").alias("c"))))
+    ranked = F.array_sort(F.array(*[F.struct(_hash(seed, "card_currency", F.col("id"), F.lit(i)).alias("h"),
+                                             F.lit(i).cast("long").alias("c")) for i in range(1, 21)]))
     picks = card.select(F.col("id").alias("id_card"),
                         F.slice(ranked, 1, rand_int(seed, "card_currencies", 1, 4, F.col("id")).cast("int"))
                         .alias("picked"))
     currencycard = picks.select("id_card", F.posexplode("picked").alias("pos", "pick"))
     currencycard = number_by(currencycard.withColumn("key", F.col("id_card") * 4 + F.col("pos")), "key", "id",
-                             start=base["currencycard"])
+                             start=base["currencycard"], key_range=((base["card"] + 1) * 4, last_card * 4 + 3))
     currencycard = currencycard.select("id", F.col("pick.c").alias("id_currency"), "id_card")
 
     return {

@@ -72,6 +72,11 @@ def checkpointed(df):
 
     Used where one intermediate result feeds several jobs; a lost executor
     then re-reads the written files instead of recomputing the whole plan.
+    The rows are cached while they are written, so the plan runs once.
     """
+    from pyspark import StorageLevel
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
