@@ -118,10 +118,10 @@ def test_stream_daily_turnover(spark, sf, tmp_path):
 
 def test_feed_stream_dedup(spark, sf, tmp_path):
     lake, release = _staged(tmp_path, f"{sf}/txn_feed.parquet", "txn_feed")
-    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    _two_runs(release, lambda: sfeed.start_feed_dedup(stream_table(spark, lake, "txn_feed", 1), log, ckpt))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _two_runs(release, lambda: sfeed.start_feed_dedup(stream_table(spark, lake, "txn_feed", 1), out, ckpt))
     expected = ingest.feed_dedup(Tables(spark, sf)["txn_feed"]).drop("copies")
-    got = sfeed.feed_dedup_result(spark, log)
+    got = sfeed.feed_dedup_result(spark, out)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
 
