@@ -205,3 +205,19 @@ def test_approx_frequent_places(spark, data_root, scale):
     for p, c in got.items():
         assert abs(c - truth[p]) <= 0.0005 * n
     assert not math.isnan(n)
+
+
+def test_city_keys_fold_case_spacing_and_composition(spark):
+    from pyspark.sql import functions as F
+    from ledgerlake.schema import TABLE_DDL
+    decomposed = unicodedata.normalize("NFD", "Йошкар-Ола")
+    assert decomposed != "Йошкар-Ола"
+    # made-up operations for the test
+    rows = [(1, 10, "Омск, ул. А 1", True), (2, 20, " ОМСК , пр. Б 2", False), (3, 30, "омск,x", None),
+            (4, 40, decomposed + ", ул. В", True), (5, 50, "Йошкар-Ола, ш. Г", False), (6, 60, "БЕЗ ЗАПЯТОЙ", True),
+            (7, 70, None, True), (8, 80, "  , пустой город", True)]
+    given = spark.createDataFrame(rows, "id long, amount int, place string, blocked boolean")
+    ops = given.select(*[F.col(c) if c in given.columns else F.lit(None).cast(t).alias(c)
+                         for c, t in (x.split() for x in TABLE_DDL["operation"].split(", "))])
+    got = {r.city: (r.operations, r.blocked) for r in a.blocked_share_by_city({"operation": ops}).collect()}
+    assert got == {"омск": (3, 1), "йошкар-ола": (2, 1)}
