@@ -23,8 +23,9 @@ def to_roubles(amount, rate) -> Column:
 
 def roubles_exact(amount, rate) -> Column:
     """Amount times rate in decimal arithmetic (rate to 8 places), for sums that must not
-    depend on the order in which partitions are added; convert once with ``as_double``."""
-    return col(amount).cast("decimal(19,0)") * col(rate).cast("decimal(18,8)")
+    depend on the order in which partitions are added; convert once with ``as_double``.
+    A rate that has no decimal form (NaN, infinite or over 10^10) counts as unknown."""
+    return col(amount).cast("decimal(19,0)") * col(rate).try_cast("decimal(18,8)")
 
 
 def as_double(x) -> Column:
