@@ -123,7 +123,7 @@ def card_type_activity(t) -> DataFrame:
 
 CARD_TYPE_ACTIVITY_SQL = """
 SELECT k.type, count(*) AS operations, count(*) FILTER (WHERE o.blocked) AS blocked,
-       avg(o.amount * c.exchange2_rub) AS mean_rub
+       CAST(sum(o.amount * CAST(c.exchange2_rub AS DECIMAL(38,10))) AS DOUBLE) / count(o.amount * c.exchange2_rub) AS mean_rub
 FROM operation o JOIN card k ON o.id_card = k.id JOIN currency c ON o.id_currency = c.id
 GROUP BY k.type
 """
@@ -152,9 +152,10 @@ def client_monthly_spending(t) -> DataFrame:
                                                 as_double("spend_rub").alias("spend_rub"))
 
 
+# Rouble sums below take the rate as an exact decimal and convert once, as the Spark plans do.
 CLIENT_MONTHLY_SPENDING_SQL = """
 SELECT cl.id, CAST(date_trunc('month', o.date) AS DATE) AS month, count(*) AS operations,
-       sum(-o.amount * c.exchange2_rub) AS spend_rub
+       CAST(sum(-o.amount * CAST(c.exchange2_rub AS DECIMAL(38,10))) AS DOUBLE) AS spend_rub
 FROM operation o JOIN account a ON o.id_account = a.id JOIN accountclient ac ON ac.id_account = a.id
 JOIN client cl ON cl.id = ac.id_client JOIN currency c ON o.id_currency = c.id
 WHERE o.amount < 0 AND o.date IS NOT NULL
@@ -175,14 +176,14 @@ def client_rolling_spending(t) -> DataFrame:
 
 CLIENT_ROLLING_SPENDING_SQL = """
 WITH daily AS (
-  SELECT ac.id_client, o.date, sum(-o.amount * c.exchange2_rub) AS day_rub
+  SELECT ac.id_client, o.date, sum(-o.amount * CAST(c.exchange2_rub AS DECIMAL(38,10))) AS day_rub
   FROM operation o JOIN accountclient ac ON ac.id_account = o.id_account
   JOIN currency c ON o.id_currency = c.id
   WHERE o.amount < 0 AND o.date IS NOT NULL AND ac.id_client IS NOT NULL
   GROUP BY ac.id_client, o.date)
-SELECT d.id_client, d.date, d.day_rub,
-       (SELECT sum(e.day_rub) FROM daily e WHERE e.id_client = d.id_client
-          AND e.date BETWEEN d.date - 6 AND d.date) AS week_rub
+SELECT d.id_client, d.date, CAST(d.day_rub AS DOUBLE) AS day_rub,
+       CAST((SELECT sum(e.day_rub) FROM daily e WHERE e.id_client = d.id_client
+          AND e.date BETWEEN d.date - 6 AND d.date) AS DOUBLE) AS week_rub
 FROM daily d
 """
 
@@ -221,7 +222,7 @@ WITH facts AS (
          (SELECT count(*) FROM accountcard x WHERE x.id_account = a.id) AS cards,
          (SELECT sum(sum) FROM credit x WHERE x.id_account = a.id) AS credit_s,
          (SELECT sum(sum) FROM deposit x WHERE x.id_account = a.id) AS deposit_s,
-         a.balance * c.exchange2_rub AS bal
+         a.balance * CAST(c.exchange2_rub AS DECIMAL(38,10)) AS bal
   FROM account a LEFT JOIN currency c ON c.id = a.id_currency),
 per AS (
   SELECT ac.id_client, count(*) AS accounts, count(*) FILTER (WHERE f.open) AS open_accounts,
@@ -230,7 +231,7 @@ per AS (
   FROM accountclient ac JOIN facts f ON f.id_account = ac.id_account GROUP BY ac.id_client)
 SELECT cl.id, cl.name, coalesce(p.accounts, 0) AS accounts, coalesce(p.open_accounts, 0) AS open_accounts,
        CAST(coalesce(p.cards, 0) AS BIGINT) AS cards, CAST(p.credit_total AS BIGINT) AS credit_total,
-       CAST(p.deposit_total AS BIGINT) AS deposit_total, p.balance_rub
+       CAST(p.deposit_total AS BIGINT) AS deposit_total, CAST(p.balance_rub AS DOUBLE) AS balance_rub
 FROM client cl LEFT JOIN per p ON p.id_client = cl.id
 """
 
@@ -274,7 +275,8 @@ def spending_by_age_band(t, as_of: dt.date = AS_OF) -> DataFrame:
 
 SPENDING_BY_AGE_BAND_SQL = """
 SELECT CAST(floor((date_part('year', age(DATE '2023-05-16', cl.date_birth))) / 10) * 10 AS INTEGER) AS band,
-       count(DISTINCT cl.id) AS clients, count(*) AS operations, sum(-o.amount * c.exchange2_rub) AS spend_rub
+       count(DISTINCT cl.id) AS clients, count(*) AS operations,
+       CAST(sum(-o.amount * CAST(c.exchange2_rub AS DECIMAL(38,10))) AS DOUBLE) AS spend_rub
 FROM operation o JOIN account a ON o.id_account = a.id JOIN accountclient ac ON ac.id_account = a.id
 JOIN client cl ON cl.id = ac.id_client JOIN currency c ON o.id_currency = c.id
 WHERE o.amount < 0
