@@ -274,6 +274,17 @@ GROUP BY trim(passport_num) HAVING count(*) > 1
 
 OPERATION_DEDUP_SQL = "SELECT DISTINCT * FROM operation"
 
+CLIENT_CONTACT_VALIDATION_SQL = r"""
+SELECT id, email_ok, phone_ok, phone FROM (
+  SELECT id,
+         coalesce(regexp_full_match(regexp_replace(email, '^\s+|\s+$', '', 'g'), '[^@\s]+@[^@\s]*\.[^@\s]*'),
+                  false) AS email_ok,
+         coalesce(regexp_full_match(regexp_replace(phone_number, '[-() ]', '', 'g'), '[0-9]{11}'), false) AS phone_ok,
+         regexp_replace(phone_number, '[-() ]', '', 'g') AS phone
+  FROM client)
+WHERE NOT (email_ok AND phone_ok)
+"""
+
 
 def primary_key_violations_job(spark, tables_dir):
     return primary_key_violations(Tables(spark, tables_dir))

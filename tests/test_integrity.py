@@ -20,6 +20,7 @@ SQL_CASES = [
     ("duplicate_passports", g.duplicate_passports, g.DUPLICATE_PASSPORTS_SQL),
     ("operation_dedup", g.deduplicated_operations, g.OPERATION_DEDUP_SQL),
     ("account_currency_mismatch", g.account_currency_mismatch, g.ACCOUNT_CURRENCY_MISMATCH_SQL),
+    ("client_contact_validation", g.client_contact_validation, g.CLIENT_CONTACT_VALIDATION_SQL),
 ]
 
 
