@@ -249,6 +249,17 @@ SCHEMA_CONFORMANCE_SQL = " UNION ".join(
     f"SELECT '{tb}' AS table_name, id, '{cl}' AS column_name, CAST(length({cl}) AS INTEGER) AS length "
     f"FROM {tb} WHERE length(rtrim({cl})) > {w}" for (tb, cl), w in WIDTHS.items())
 
+INTEGRITY_SUMMARY_SQL = (
+    "WITH rules(table_name, rule) AS (VALUES "
+    + ", ".join(f"('{t}', '{r}')" for t, r in SUMMARY_RULES) + "), counts AS ("
+    + f"SELECT table_name, 'primary_key' AS rule, count(*) AS n FROM ({PRIMARY_KEY_VIOLATIONS_SQL}) GROUP BY 1 "
+    + f"UNION ALL SELECT 'account', 'unique_number', count(*) FROM ({ACCOUNT_NUMBER_VIOLATIONS_SQL}) "
+    + f"UNION ALL SELECT table_name, 'foreign_key', count(*) FROM ({FOREIGN_KEY_VIOLATIONS_SQL}) GROUP BY 1 "
+    + f"UNION ALL SELECT table_name, 'length', count(*) FROM ({SCHEMA_CONFORMANCE_SQL}) GROUP BY 1) "
+    + "SELECT r.table_name, r.rule, CAST(coalesce(c.n, 0) AS BIGINT) AS violations "
+    + "FROM rules r LEFT JOIN counts c ON r.table_name = c.table_name AND r.rule = c.rule"
+)
+
 CARD_ACCOUNT_MISMATCH_SQL = """
 SELECT DISTINCT o.id, o.id_account, o.id_card FROM operation o
 WHERE o.id_account IS NOT NULL AND o.id_card IS NOT NULL
