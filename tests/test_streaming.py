@@ -18,8 +18,9 @@ CHUNKS = 6
 
 
 def _split(source: str, folder, name: str):
-    """Write the table as CHUNKS files in its own row order, oldest first."""
-    table = pq.read_table(source)
+    """Write the table as CHUNKS files in arrival order (line position or operation id), oldest first."""
+    key = "row_pos" if name == "txn_feed" else "id"
+    table = pq.read_table(source).sort_by(key)
     folder.mkdir(parents=True, exist_ok=True)
     step = -(-table.num_rows // CHUNKS)
     paths = []
@@ -54,9 +55,9 @@ def _two_runs(release, start):
     start().awaitTermination()
 
 
-@pytest.fixture()
-def sf(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_stream_operation_dedup(spark, sf, tmp_path):
