@@ -1,7 +1,8 @@
 """Refresh the nine standing reports into a catalog database.
 
-Each run writes every report to a new managed table named after the run,
-then points the report's view at it with one ``CREATE OR REPLACE VIEW``.
+Each run writes every report to a new managed table named after the run
+(up to ``parallel`` reports at once, as concurrent Spark jobs), then points
+the report's view at it with one ``CREATE OR REPLACE VIEW``.
 Readers of ``<database>.<report>`` see either the previous result or the
 new one, never a half-written table; a failed run leaves the views as
 they were.
@@ -10,6 +11,7 @@ they were.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +20,18 @@ from ledgerlake.sources.catalog import create_database
 from ledgerlake.sources.tables import Tables
 
 
-def refresh_reports(spark: SparkSession, t, database: str, run_id: str | None = None) -> DataFrame:
+def refresh_reports(spark: SparkSession, t, database: str, run_id: str | None = None,
+                    parallel: int = 4) -> DataFrame:
     """Store each report of this run and switch its view; returns (report, rows)."""
     run_id = run_id or uuid.uuid4().hex[:12]
-    stored = {}
-    for name, report in STANDING_REPORTS.items():
-        table = f"`{database}`.`{name}__run_{run_id}`"
-        report(t).write.format("parquet").saveAsTable(table)
-        stored[name] = table
+    stored = {name: f"`{database}`.`{name}__run_{run_id}`" for name in STANDING_REPORTS}
+
+    def write(name: str) -> None:
+        STANDING_REPORTS[name](t).write.format("parquet").saveAsTable(stored[name])
+
+    # independent reports run as concurrent Spark jobs; any failure stops before the views move
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, stored))
     counts = []
     for name, table in stored.items():
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM {table}")
