@@ -26,6 +26,9 @@ def refresh_reports(spark: SparkSession, t, database: str, run_id: str | None =
     run_id = run_id or uuid.uuid4().hex[:12]
     stored = {name: f"`{database}`.`{name}__run_{run_id}`" for name in STANDING_REPORTS}
 
+    for name in ("client", "currency", "account", "credit", "deposit", "accountclient", "operation"):
+        t[name]  # read the tables once here, not from several threads at a time
+
     def write(name: str) -> None:
         STANDING_REPORTS[name](t).write.format("parquet").saveAsTable(stored[name])
 
