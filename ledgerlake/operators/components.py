@@ -32,10 +32,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, label: str = "
         lowered = pairs.join(by_right, right).groupBy(left).agg(F.min("_r").alias("_new"))
         jumped = (lowered.join(lowered.select(F.col(left).alias("_new"), F.col("_new").alias("_jump")), "_new", "left")
                   .select(left, F.least("_new", F.coalesce("_jump", "_new")).alias(label)))
-        nxt = checkpointed(jumped)
-        changed = (nxt.join(labels.withColumnRenamed(label, "_old"), left)
-                   .where(F.col(label) != F.col("_old")).limit(1).count())
-        labels = nxt
+        # the round and its change flag are written together; the check then only scans that output
+        nxt = checkpointed(jumped.join(labels.withColumnRenamed(label, "_old"), left)
+                           .withColumn("_changed", F.col(label) != F.col("_old")).drop("_old"))
+        changed = nxt.where("_changed").limit(1).count()
+        labels = nxt.drop("_changed")
         if changed == 0:
             break
     return labels
