@@ -154,3 +154,19 @@ def test_conform_to_schema_casts_pads_and_rejects(spark):
     ok, _ = g.conform_to_schema(acc, "account")
     row = ok.first()
     assert row.number == "123" + " " * 19 and row.inn == "1" + " " * 9
+
+
+def test_possible_duplicate_clients_on_made_up_rows(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from ledgerlake.schema import TABLE_DDL
+    born = dt.date(1990, 1, 2)
+    # made-up clients for the test: look-alike names in different case, spacing and composition
+    rows = [(1, "Анна  Иванова", born), (2, " анна иванова", born), (3, unicodedata.normalize("NFD", "Йосиф Ли"), born),
+            (4, "йосиф ли", born), (5, "Анна Иванова", dt.date(1990, 1, 3)), (6, "Ёлка Ли", born),
+            (7, "Елка Ли", born), (8, "   ", born), (9, "", born), (10, None, born), (11, "анна иванова", None)]
+    given = spark.createDataFrame(rows, "id long, name string, date_birth date")
+    clients = given.select(*[F.col(c) if c in given.columns else F.lit(None).cast(t).alias(c)
+                             for c, t in (x.split() for x in TABLE_DDL["client"].split(", "))])
+    got = sorted(rows_of_spark(g.possible_duplicate_clients({"client": clients})))
+    assert got == [(1, 2, "анна иванова", born), (3, 4, "йосиф ли", born)]
