@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.ranking import number_by
 from ledgerlake.schema import BANK_TABLES, TABLE_DDL, columns_of
-from ledgerlake.session import checkpointed
+from ledgerlake.session import stored
 
 # Currency codes in the order their ids 1..21 are given; DZD is listed twice.
 CURRENCY_CODES = ["AUD", "EUR", "DZD", "USD", "GBP", "CNY", "MXN", "NOK", "PLN", "RUB", "TRY", "CHF", "JPY",
@@ -146,7 +146,7 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
                        rand_digits(seed, "passport", 10, cid).alias("passport_num"),
                        rand_token(seed, "password", 25, cid).alias("password_hash"),
                        rand_token(seed, "secret", 25, cid).alias("secret_q_hash")))
-    clients = checkpointed(clients)  # parent of every other table: materialise once
+    clients = stored(clients)  # parent of every other table: materialise once
 
     owners = clients.where("confirmed").select(F.col("id").alias("id_client"))
     accounts = _explode_count(owners, rand_int(seed, "accounts", 0, 4, F.col("id_client")), "k")
@@ -163,7 +163,7 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
         rand_digits(seed, "inn", 10, aid).alias("inn"),
         rand_digits(seed, "bik", 9, aid).alias("bik"),
         rand_int(seed, "currency", 1, len(CURRENCY_CODES) - 1, aid).alias("id_currency"))
-    accounts = checkpointed(accounts)
+    accounts = stored(accounts)
     accountclient = accounts.select((F.col("id") - base["account"] + base["accountclient"]).alias("id"),
                                     F.col("id").alias("id_account"), "id_client")
     open_accounts = accounts.where(~F.col("blocked")).select(F.col("id").alias("id_account"), "id_client")
@@ -193,7 +193,7 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date, bas
     cards = number_by(cards.withColumn("key", oid * 4 + F.col("k")), "key", "n", start=base["card"],
                       key_range=((base["account"] + 1) * 4, last_account * 4 + 3))
     last_card = base["card"] + 4 * (last_account - base["account"])
-    cards = checkpointed(cards)
+    cards = stored(cards)
     kid = F.col("n")
     card = cards.select(kid.alias("id"), rand_int(seed, "type", 0, 2, kid).cast("smallint").alias("type"),
                         rand_token(seed, "number", 25, kid).alias("number_hash"),

@@ -67,16 +67,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Materialise a DataFrame in the shared folder and cut its lineage.
+def stored(df, name: str = "step"):
+    """Write a result that several jobs read to the shared folder, and read it from there.
 
-    Used where one intermediate result feeds several jobs; a lost executor
-    then re-reads the written files instead of recomputing the whole plan.
-    The rows are cached while they are written, so the plan runs once.
+    The plan runs once and its lineage ends at the files, so a lost executor
+    costs a re-read instead of a recomputation. Columns are read back one by
+    one as later steps need them. The folder is new on every call.
     """
-    from pyspark import StorageLevel
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
