@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.spans import SPAN_TYPE, Rule, listed, located, with_spans
-from ledgerlake.llm.tables import filled, row_key, stored, table
+from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.operators.joins import bounded_broadcast
+from ledgerlake.session import stored
 
 
 def digits(match: Column) -> Column:

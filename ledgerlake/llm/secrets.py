@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.spans import Rule, listed, with_spans
-from ledgerlake.llm.tables import filled, row_key, stored, table
+from ledgerlake.llm.tables import filled, row_key, table
+from ledgerlake.session import stored
 
 ASSIGNED = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 RULES = [
