@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -52,72 +53,97 @@ def read_vocabulary(path: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
     return [tuple(bytes(symbols[c] for c in part) for part in pair) for pair in pairs], [t["content"] for t in content["added_tokens"]]
 
 
+class State(dict):
+    """A state of the transducer: byte -> (next state, change in tokens), as far as compiled."""
+
+    __slots__ = ("live",)
+
+    def __init__(self, live: tuple[tuple[bytes, bytes, int], ...]):
+        self.live = live
+
+
+class Known(dict):
+    """Counts of the strings met lately; others are counted when looked up."""
+
+    def __init__(self, count: Callable[[str], int], limit: int, longest: int = 64):
+        self.count, self.limit, self.longest = count, limit, longest
+
+    def __missing__(self, string: str) -> int:
+        total = self.count(string)
+        if len(string) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[string] = total
+        return total
+
+
 class TokenCounter:
     """Counts tokens with a transducer that grows with the texts it has seen, up to a limit."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], added: list[str], max_states: int = 40_000, max_pieces: int = 200_000):
+    def __init__(self, merges: list[tuple[bytes, bytes]], added: list[str], max_states: int = 150_000, max_pieces: int = 200_000):
         self.ranks = {pair: i for i, pair in enumerate(merges)}
-        self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in merges}
+        self.made_of = {a + b: (a, b) for a, b in reversed(merges)}
+        self.tokens = {bytes([b]) for b in range(256)} | set(self.made_of)
+        self.first_edge = lru_cache(20_000)(lambda token: self.edge(token, 0))
+        self.last_edge = lru_cache(20_000)(lambda token: self.edge(token, 1))
         self.prefixes = {t[:i] for t in self.tokens for i in range(1, len(t))}
         self.added = regex.compile("|".join(regex.escape(t) for t in sorted(added, key=len, reverse=True))) if added else None
-        self.pieces = regex.compile(PIECE_PATTERN)
-        self.max_states, self.max_pieces = max_states, max_pieces
-        self.known: dict[str, int] = {}
+        self.split = regex.compile(PIECE_PATTERN).findall
+        self.max_states = max_states
+        self.pieces = Known(self.count_piece, max_pieces)
         self.forget()
 
     def forget(self) -> None:
         """Back to the start state alone: nothing read, no token before."""
-        self.states, self.ids, self.moves, self.fits = [((b"", b"", 0),)], {}, {}, {}
-
-    def encode(self, data: bytes) -> list[bytes]:
-        """The tokens of a short byte string: again and again, the first of the earliest merges."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        self.start = State(((b"", b"", 0),))
+        self.states = {self.start.live: self.start}
+
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """The parts that a token has had at its first (0) or last (1) byte, each with the rank of the merge that ends it."""
+        parts, end = [], len(self.ranks)
+        while True:
+            parts.append((token, end))
+            if len(token) == 1:
+                return parts
+            pair = self.made_of[token]
+            token, end = pair[side], self.ranks[pair]
 
     def follows(self, before: bytes, token: bytes) -> bool:
-        """Whether the two can stand side by side in an encoding; nothing before is empty."""
-        if (fits := self.fits.get((before, token))) is None:
-            fits = self.fits[before, token] = self.encode(before + token) == ([before, token] if before else [token])
-        return fits
-
-    def compile(self, state: int, byte: int) -> tuple[int, int]:
+        """Whether the two can stand side by side in an encoding; nothing before is empty.
+
+        They can unless a merge joins parts of both before their own merges
+        take the parts away; of equal merges the first in the text comes first.
+        """
+        if not before:
+            return True
+        for right, right_end in self.last_edge(before):
+            for left, left_end in self.first_edge(token):
+                rank = self.ranks.get((right, left))
+                if rank is not None and rank < right_end and rank <= left_end:
+                    return False
+        return True
+
+    def compile(self, state: State, byte: int) -> tuple[State, int]:
         """The next state and the change in tokens when the transducer reads a byte in a state."""
-        grown = [(part + bytes([byte]), before, count) for part, before, count in self.states[state]]
+        grown = [(part + bytes([byte]), before, count) for part, before, count in state.live]
         last, total = next((part, count + 1) for part, before, count in grown if part in self.tokens and self.follows(before, part))
         live = ((b"", last, 0), *((part, before, count - total) for part, before, count in grown if part in self.prefixes))
-        if live not in self.ids:
-            self.ids[live] = len(self.states)
-            self.states.append(live)
-        self.moves[state << 8 | byte] = move = self.ids[live], total
+        state[byte] = move = self.states.setdefault(live, State(live)), total
         return move
 
     def count_piece(self, piece: str) -> int:
         if len(self.states) > self.max_states:
             self.forget()
-        state = total = 0
+        state, total = self.start, 0
         for byte in piece.encode():
-            state, change = self.moves.get(state << 8 | byte) or self.compile(state, byte)
+            state, change = state.get(byte) or self.compile(state, byte)
             total += change
-        if len(piece) < 64:
-            if len(self.known) >= self.max_pieces:
-                self.known.clear()
-            self.known[piece] = total
         return total
 
     def count(self, text: str) -> int:
         """Tokens of a text; an added token's string is one token, and texts around it are separate."""
         parts = self.added.split(text) if self.added else [text]
-        known, total = self.known, len(parts) - 1
-        for part in parts:
-            for match in self.pieces.finditer(part):
-                piece = match[0]
-                total += known.get(piece) or self.count_piece(piece)
-        return total
+        return len(parts) - 1 + sum(sum(map(self.pieces.__getitem__, self.split(part))) for part in parts)
 
 
 _counters: dict[int, TokenCounter] = {}
