@@ -36,17 +36,15 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     ``fingerprints`` has one column, ``fingerprint``, without repeats. A pair
     can occur once per segment.
     """
-    masks = segment_masks(max_bits)
-    flips = {i: [0] + [m for m in (1 << b if b < 63 else -(1 << 63) for b in range(64)) if m & mask] for i, mask in enumerate(masks)}
+    masks = list(enumerate(segment_masks(max_bits)))
+    segment = lambda i, value: F.struct(F.lit(i).alias("segment"), value.alias("value"))
     index = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*(
-        F.struct(F.lit(i).alias("segment"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value")) for i, mask in enumerate(masks)))).alias("s")
-    ).select("a", "s.segment", "s.value")
-    lookups = [fingerprints.select(F.col("fingerprint").alias("b"), F.lit(i).alias("segment"), F.explode(F.transform(
-        F.array(*map(F.lit, flips[i])), lambda flip, mask=mask: F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseXOR(flip))).alias("value"))
-        for i, mask in enumerate(masks)]
-    lookup = lookups[0]
-    for more in lookups[1:]:
-        lookup = lookup.unionByName(more)
+        segment(i, F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in masks))).alias("s")).select("a", "s.*")
+    bits = [1 << b for b in range(63)] + [-(1 << 63)]
+    flips = F.array(*(F.struct(F.lit(i).alias("segment"), F.lit(mask).cast("long").alias("mask"), F.lit(flip).cast("long").alias("flip"))
+                      for i, mask in masks for flip in (0, *(b for b in bits if b & mask))))
+    lookup = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(flips).alias("f")).select(
+        "b", "f.segment", F.col("b").bitwiseAND(F.col("f.mask")).bitwiseXOR(F.col("f.flip")).alias("value"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return index.join(lookup, ["segment", "value"]).where(near).select("a", "b")
 
