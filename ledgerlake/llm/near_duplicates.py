@@ -46,7 +46,8 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     lookup = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(flips).alias("f")).select(
         "b", "f.segment", F.col("b").bitwiseAND(F.col("f.mask")).bitwiseXOR(F.col("f.flip")).alias("value"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return index.join(lookup, ["segment", "value"]).where(near).select("a", "b")
+    # Spark takes an exploded table for as small as its source and would broadcast it
+    return index.hint("merge").join(lookup, ["segment", "value"]).where(near).select("a", "b")
 
 
 def fingerprint_groups(rows: DataFrame, max_bits: int) -> DataFrame:
