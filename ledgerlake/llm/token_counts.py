@@ -80,7 +80,7 @@ class Known(dict):
 class TokenCounter:
     """Counts tokens with a transducer that grows with the texts it has seen, up to a limit."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], added: list[str], max_states: int = 150_000, max_pieces: int = 200_000):
+    def __init__(self, merges: list[tuple[bytes, bytes]], added: list[str], max_states: int = 80_000, max_pieces: int = 100_000):
         self.ranks = {pair: i for i, pair in enumerate(merges)}
         self.made_of = {a + b: (a, b) for a, b in reversed(merges)}
         self.tokens = {bytes([b]) for b in range(256)} | set(self.made_of)
