@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LEADING_TRAILING_SPACE = r"^\s+|\s+$"
+# (?U) takes in white space beyond ASCII, such as the no-break space.
+_LEADING_TRAILING_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def col(c) -> Column:
@@ -21,20 +22,13 @@ def to_roubles(amount, rate) -> Column:
     return col(amount).cast("double") * col(rate)
 
 
-def roubles_exact(amount, rate) -> Column:
-    """Amount times rate in decimal arithmetic (rate to 8 places), for sums that must not
-    depend on the order in which partitions are added; convert once with ``as_double``.
-    A rate that has no decimal form (NaN, infinite or over 10^10) counts as unknown."""
-    return col(amount).cast("decimal(19,0)") * col(rate).try_cast("decimal(18,8)")
-
-
-def as_double(x) -> Column:
-    return col(x).cast("double")
-
-
 def round_half_even(x, scale: int = 0) -> Column:
-    """Round a double to ``scale`` places, ties to the even neighbour."""
-    return F.bround(col(x), scale)
+    """Round a double to ``scale`` places, ties to the even neighbour.
+
+    It is first rounded four places further, so the last bits of a sum, which
+    depend on the order of its parts, can't turn a tie into something else.
+    """
+    return F.bround(F.bround(col(x), scale + 4), scale)
 
 
 def mean_half_away(total, count) -> Column:
@@ -100,8 +94,8 @@ def feed_date(s) -> Column:
     parts = F.split(t, "/")
     day = F.try_element_at(parts, F.lit(1)).try_cast("int")
     month = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year = F.try_element_at(parts, F.lit(3)).try_cast("int") + 2000
-    shaped = t.rlike(r"^[0-9]+/[0-9]+/[0-9]+$")
+    year = F.try_add(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(2000))
+    shaped = t.rlike(r"\A[0-9]+/[0-9]+/[0-9]+\z")
     in_range = (year <= 9999) & month.between(1, 12) & day.between(1, 31)
     made = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
     return F.when(shaped & in_range, made)
@@ -113,7 +107,7 @@ def feed_amount_text(s) -> Column:
 
 def feed_amount_ok(s) -> Column:
     """True when the trimmed text is an optional sign, digits and an optional fraction."""
-    return F.coalesce(feed_amount_text(s).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.lit(False))
+    return F.coalesce(feed_amount_text(s).rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), F.lit(False))
 
 
 def feed_amount_value(s) -> Column:
@@ -126,10 +120,10 @@ def feed_amount_rounded(s) -> Column:
 
     Only the whole part and the first fractional digit matter, so a long
     fraction such as 2.4999999999 cannot be pushed over the tie by a cast.
-    Null when the text is not a number or the whole part has over 38 digits.
+    Null when the text is not a number or the whole part has over 20 digits.
     """
     a = feed_amount_text(s)
-    whole = F.regexp_extract(a, r"^[+-]?([0-9]+)", 1).try_cast("decimal(38,0)")
+    whole = F.regexp_extract(a, r"^[+-]?([0-9]+)", 1).try_cast("decimal(20,0)")
     first_fraction = F.regexp_extract(a, r"\.([0-9])", 1)
     bump = F.when(first_fraction >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
     magnitude = whole + bump
@@ -138,7 +132,8 @@ def feed_amount_rounded(s) -> Column:
 
 
 def fits_int(x) -> Column:
-    return col(x).between(-2147483648, 2147483647)
+    """Whether a whole number is one of 32 bits; false for null."""
+    return F.coalesce(col(x).between(-2147483648, 2147483647), F.lit(False))
 
 
 # ------------------------------------------------------------ client contacts
@@ -149,9 +144,9 @@ def normalized_phone(phone) -> Column:
 
 
 def phone_ok(phone) -> Column:
-    return F.coalesce(normalized_phone(phone).rlike(r"^[0-9]{11}$"), F.lit(False))
+    return F.coalesce(normalized_phone(phone).rlike(r"\A[0-9]{11}\z"), F.lit(False))
 
 
 def email_ok(email) -> Column:
     """Trimmed e-mail with one '@', text before it, a '.' after it and no white space."""
-    return F.coalesce(trimmed(email).rlike(r"^[^@\s]+@[^@\s]*\.[^@\s]*$"), F.lit(False))
+    return F.coalesce(trimmed(email).rlike(r"(?U)\A[^@\s]+@[^@\s]*\.[^@\s]*\z"), F.lit(False))

@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import (as_double, city_of, full_years, month_start, round_half_even,
-                                          roubles_exact, to_roubles, whole_months)
+from ledgerlake.functions.columns import (city_of, full_years, month_start, round_half_even,
+                                          to_roubles, whole_months)
 from ledgerlake.functions.loans import payoff
 from ledgerlake.functions.text import city_key
 from ledgerlake.operators.joins import bounded_broadcast, links, rates
@@ -41,7 +41,7 @@ def currency_turnover_by_day(t) -> DataFrame:
            .groupBy("id_currency", "date").agg(F.count(F.lit(1)).alias("operations"), F.sum("amount").alias("s")))
     return (per.join(bounded_broadcast(_currency(t)), "id_currency", "inner")
             .select(F.col("id_currency").alias("id"), "name", "date", "operations",
-                    round_half_even(as_double(roubles_exact("s", "rate"))).alias("sum_rub")))
+                    round_half_even(to_roubles("s", "rate")).alias("sum_rub")))
 
 
 CURRENCY_TURNOVER_BY_DAY_SQL = """
@@ -116,9 +116,9 @@ def card_type_activity(t) -> DataFrame:
     valued = F.when(F.col("rate").isNotNull(), F.col("c")).otherwise(F.lit(0))
     return (joined.groupBy("type")
             .agg(F.sum("n").alias("operations"), F.sum("b").alias("blocked"),
-                 F.sum(roubles_exact("s", "rate")).alias("total"), F.sum(valued).alias("values"))
+                 F.sum(to_roubles("s", "rate")).alias("total"), F.sum(valued).alias("values"))
             .select("type", F.col("operations").cast("long"), F.col("blocked").cast("long"),
-                    F.when(F.col("values") > 0, as_double("total") / F.col("values")).alias("mean_rub")))
+                    F.when(F.col("values") > 0, F.col("total") / F.col("values")).alias("mean_rub")))
 
 
 CARD_TYPE_ACTIVITY_SQL = """
@@ -138,7 +138,7 @@ def _spending_by_account_day(t) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     return (per.join(rates(t["currency"]), "id_currency", "inner")
             .groupBy("id_account", "date")
-            .agg(F.sum("n").alias("n"), F.sum(-roubles_exact("s", "rate")).alias("spend")))
+            .agg(F.sum("n").alias("n"), F.sum(-to_roubles("s", "rate")).alias("spend")))
 
 
 def client_monthly_spending(t) -> DataFrame:
@@ -149,7 +149,7 @@ def client_monthly_spending(t) -> DataFrame:
                   .groupBy("id_client", "month")
                   .agg(F.sum("n").cast("long").alias("operations"), F.sum("spend").alias("spend_rub")))
     return _clients_exist(per_client, t).select(F.col("id_client").alias("id"), "month", "operations",
-                                                as_double("spend_rub").alias("spend_rub"))
+                                                F.col("spend_rub").alias("spend_rub"))
 
 
 # Rouble sums below take the rate as an exact decimal and convert once, as the Spark plans do.
@@ -170,8 +170,8 @@ def client_rolling_spending(t) -> DataFrame:
     daily = (_spending_by_account_day(t).join(owners, "id_account", "inner")
              .groupBy("id_client", "date").agg(F.sum("spend").alias("day_rub")))
     week = (Window.partitionBy("id_client").orderBy(F.unix_date("date")).rangeBetween(-6, 0))
-    return daily.select("id_client", "date", as_double("day_rub").alias("day_rub"),
-                        as_double(F.sum("day_rub").over(week)).alias("week_rub"))
+    return daily.select("id_client", "date", F.col("day_rub").alias("day_rub"),
+                        F.sum("day_rub").over(week).alias("week_rub"))
 
 
 CLIENT_ROLLING_SPENDING_SQL = """
@@ -199,7 +199,7 @@ def client_portfolio(t) -> DataFrame:
              .join(deposits, "id_account", "left")
              .select("id_account", (F.col("blocked") == F.lit(False)).alias("open"),
                      F.coalesce("cards", F.lit(0)).alias("cards"), "credit_s", "deposit_s",
-                     roubles_exact("balance", "rate").alias("bal")))
+                     to_roubles("balance", "rate").alias("bal")))
     owners = (t["accountclient"].select("id_account", "id_client")
               .where(F.col("id_account").isNotNull() & F.col("id_client").isNotNull()))
     per_client = (owners.join(facts, "id_account", "inner").groupBy("id_client")
@@ -213,7 +213,7 @@ def client_portfolio(t) -> DataFrame:
                     F.coalesce("open_accounts", F.lit(0)).cast("long").alias("open_accounts"),
                     F.coalesce("cards", F.lit(0)).cast("long").alias("cards"),
                     F.col("credit_total").cast("long"), F.col("deposit_total").cast("long"),
-                    as_double("balance_rub").alias("balance_rub")))
+                    F.col("balance_rub").alias("balance_rub")))
 
 
 CLIENT_PORTFOLIO_SQL = """
@@ -262,7 +262,7 @@ def spending_by_age_band(t, as_of: dt.date = AS_OF) -> DataFrame:
     per = (t["operation"].where((F.col("amount") < 0) & F.col("id_currency").isNotNull())
            .groupBy("id_account", "id_currency").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     per_account = (per.join(rates(t["currency"]), "id_currency", "inner").groupBy("id_account")
-                   .agg(F.sum("n").alias("n"), F.sum(-roubles_exact("s", "rate")).alias("spend")))
+                   .agg(F.sum("n").alias("n"), F.sum(-to_roubles("s", "rate")).alias("spend")))
     clients = t["client"].select(F.col("id").alias("id_client"), "date_birth")
     per_client = (per_account.join(links(t), "id_account", "inner").groupBy("id_client")
                   .agg(F.sum("n").alias("n"), F.sum("spend").alias("spend"))
@@ -270,7 +270,7 @@ def spending_by_age_band(t, as_of: dt.date = AS_OF) -> DataFrame:
     band = (F.floor(full_years("date_birth", F.lit(as_of)) / 10) * 10).cast("int")
     return (per_client.groupBy(band.alias("band"))
             .agg(F.count(F.lit(1)).alias("clients"), F.sum("n").cast("long").alias("operations"),
-                 as_double(F.sum("spend")).alias("spend_rub")))
+                 F.sum("spend").alias("spend_rub")))
 
 
 SPENDING_BY_AGE_BAND_SQL = """
@@ -370,11 +370,11 @@ def city_turnover(t) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     per_account = (per.join(rates(t["currency"]), "id_currency", "inner")
                    .groupBy("raw_city", "id_account")
-                   .agg(F.sum("n").alias("n"), F.sum(roubles_exact("s", "rate")).alias("rub")))
+                   .agg(F.sum("n").alias("n"), F.sum(to_roubles("s", "rate")).alias("rub")))
     return (_by_city_key(per_account).groupBy("city")
             .agg(F.sum("n").cast("long").alias("operations"),
                  F.countDistinct("id_account").cast("long").alias("accounts"),
-                 as_double(F.sum("rub")).alias("sum_rub")))
+                 F.sum("rub").alias("sum_rub")))
 
 
 def top_places(t, k: int = 20) -> DataFrame:
@@ -424,11 +424,10 @@ def approx_distinct_by(df: DataFrame, key: str, value: str, name: str, rsd: floa
     Groups whose estimate is under ``exact_below`` are recounted exactly, so
     small counts carry no estimation error and large ones stay one pass.
     """
-    pairs = df.where(F.col(value).isNotNull())
-    estimate = pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(name))
+    estimate = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(name))
     small = estimate.where(F.col(name) < exact_below).select(key)
-    exact = (pairs.join(small, key, "left_semi").select(key, value).distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias(name)))
+    exact = (df.join(small, key, "left_semi").select(key, value).distinct()
+             .groupBy(key).agg(F.count(value).alias(name)))
     return estimate.where(F.col(name) >= exact_below).unionByName(exact)
 
 

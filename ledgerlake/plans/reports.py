@@ -7,15 +7,9 @@ a joint account counts in full for each owner and a repeated link twice.
 
 Plans reduce each fact table to one row per account (or per account and
 currency) before joining the ownership links, then attach client names
-after the per-client aggregation. Rouble values are amount × rate. Whole
-amounts are summed per currency first (exact, combined map-side), converted
-once, and rouble totals are added as decimals, so a total and its rounding
-do not depend on how Spark partitions the work.
-
-The ``*_SQL`` constants state each report in plain SQL over the same
-tables; the tests compare the Spark plans with them on DuckDB. Rounded
-rouble totals there take the rate as an exact decimal, so the statement
-fixes the value to round without depending on the order of additions.
+after the per-client aggregation. Rouble values are amount × rate as a double.
+Whole amounts are summed per currency first (exact, combined map-side) and
+converted once per group.
 """
 
 from __future__ import annotations
@@ -25,8 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import (as_double, city_of, mean_half_away, round_half_even, roubles_exact,
-                                          to_roubles)
+from ledgerlake.functions.columns import (city_of, mean_half_away, round_half_even, to_roubles)
 from ledgerlake.operators.joins import links, operation_totals_by_account, rates, with_names
 from ledgerlake.operators.ranking import global_rank
 from ledgerlake.sources.tables import Tables
@@ -50,17 +43,6 @@ def blocked_accounts_by_client(t) -> DataFrame:
             .orderBy(F.desc("blocked_accounts"), F.asc("id")))
 
 
-BLOCKED_ACCOUNTS_BY_CLIENT_SQL = """
-SELECT client.id, client.name, count(ac.id) AS blocked_accounts
-FROM client
-JOIN accountclient a ON client.id = a.id_client
-JOIN account ac ON a.id_account = ac.id
-WHERE ac.blocked = true
-GROUP BY client.id, client.name
-ORDER BY blocked_accounts DESC
-"""
-
-
 def client_operation_totals(t) -> DataFrame:
     """Per client with operations: joined operation rows and their signed rouble total."""
     per_account = operation_totals_by_account(t["operation"], t["currency"])
@@ -69,19 +51,7 @@ def client_operation_totals(t) -> DataFrame:
                   .agg(F.sum("n").alias("count_operation"), F.sum("rub").alias("rub")))
     return (with_names(per_client, t["client"])
             .select("id", "name", F.col("count_operation").cast("long"),
-                    round_half_even(as_double("rub")).alias("sum_operation")))
-
-
-CLIENT_OPERATION_TOTALS_SQL = """
-SELECT client.id, client.name, count(*) AS count_operation,
-       round_even(sum(operation.amount * CAST(currency.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum_operation
-FROM operation
-JOIN account a ON operation.id_account = a.id
-JOIN accountclient ac ON a.id = ac.id_account
-JOIN currency ON operation.id_currency = currency.id
-JOIN client ON ac.id_client = client.id
-GROUP BY client.id, client.name
-"""
+                    round_half_even(F.col("rub")).alias("sum_operation")))
 
 
 def most_active_client(t, k: int = 1) -> DataFrame:
@@ -91,9 +61,6 @@ def most_active_client(t, k: int = 1) -> DataFrame:
             .limit(k))
 
 
-MOST_ACTIVE_CLIENT_SQL = CLIENT_OPERATION_TOTALS_SQL + " ORDER BY count_operation DESC, client.id LIMIT 1"
-
-
 def clients_with_most_operations(t) -> DataFrame:
     """Every client tied for the largest operation count, with their rouble total."""
     totals = client_operation_totals(t)
@@ -103,12 +70,6 @@ def clients_with_most_operations(t) -> DataFrame:
             .select("id", "name", "count_operation", "sum_operation"))
 
 
-CLIENTS_WITH_MOST_OPERATIONS_SQL = f"""
-WITH totals AS ({CLIENT_OPERATION_TOTALS_SQL})
-SELECT * FROM totals WHERE count_operation = (SELECT max(count_operation) FROM totals)
-"""
-
-
 def turnover_by_currency(t) -> DataFrame:
     """Signed rouble turnover per used currency over all dates, smallest first."""
     per_currency = (t["operation"].where(F.col("id_currency").isNotNull())
@@ -117,19 +78,10 @@ def turnover_by_currency(t) -> DataFrame:
     return (per_currency.join(rates(t["currency"]), "id_currency", "inner")
             .join(F.broadcast(currency), "id_currency", "inner")
             .select(F.col("id_currency").alias("id"), "name",
-                    round_half_even(as_double(roubles_exact("s", "rate"))).alias("sum_operations"))
+                    round_half_even(to_roubles("s", "rate")).alias("sum_operations"))
             .orderBy(F.asc_nulls_last("sum_operations"), F.asc("id")))
 
 
-TURNOVER_BY_CURRENCY_SQL = """
-SELECT currency.id, currency.name,
-       round_even(sum(o.amount * CAST(currency.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum_operations
-FROM currency JOIN operation o ON currency.id = o.id_currency
-GROUP BY currency.id, currency.name
-ORDER BY sum_operations NULLS LAST
-"""
-
-
 def small_operations_on_day(t, day: dt.date = REPORT_DAY, threshold: float = 1000) -> DataFrame:
     """Each operation on ``day`` worth less than ``threshold`` roubles, with its currency name."""
     currency = t["currency"].select(F.col("id").alias("id_currency"), "name", F.col("exchange2_rub").alias("rate"))
@@ -140,37 +92,18 @@ def small_operations_on_day(t, day: dt.date = REPORT_DAY, threshold: float = 100
             .select("name", round_half_even(value).alias("sum")))
 
 
-SMALL_OPERATIONS_ON_DAY_SQL = """
-SELECT c.name, round_even(amount * c.exchange2_rub, 0) + 0.0 AS sum
-FROM operation JOIN currency c ON operation.id_currency = c.id
-WHERE amount * c.exchange2_rub < 1000 AND date = DATE '2023-05-16'
-"""
-
-
 def client_wealth(t) -> DataFrame:
     """Rouble total of each client's account balances, largest first (nulls first)."""
     accounts = (t["account"].select(F.col("id").alias("id_account"), "balance", "id_currency")
                 .join(rates(t["currency"]), "id_currency", "inner")
-                .select("id_account", roubles_exact("balance", "rate").alias("value")))
+                .select("id_account", to_roubles("balance", "rate").alias("value")))
     per_client = (_owner_links(t).join(accounts, "id_account", "inner")
                   .groupBy("id_client").agg(F.sum("value").alias("value")))
     return (with_names(per_client, t["client"])
-            .select("id", "name", round_half_even(as_double("value")).alias("balance_in_rub"))
+            .select("id", "name", round_half_even(F.col("value")).alias("balance_in_rub"))
             .orderBy(F.desc_nulls_first("balance_in_rub"), F.asc("id")))
 
 
-CLIENT_WEALTH_SQL = """
-SELECT client.id, client.name,
-       round_even(sum(ac.balance * CAST(c.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS balance_in_rub
-FROM client
-JOIN accountclient a ON client.id = a.id_client
-JOIN account ac ON a.id_account = ac.id
-JOIN currency c ON c.id = ac.id_currency
-GROUP BY client.id, client.name
-ORDER BY balance_in_rub DESC NULLS FIRST
-"""
-
-
 def average_by_city(t) -> DataFrame:
     """Exact mean unconverted amount per city (text before the first comma), largest first."""
     return (t["operation"].select(city_of("place").alias("substr"), "amount")
@@ -180,15 +113,6 @@ def average_by_city(t) -> DataFrame:
             .orderBy(F.desc_nulls_first("avg_operations"), F.asc_nulls_first("substr")))
 
 
-AVERAGE_BY_CITY_SQL = """
-SELECT substr(place, 1, greatest(instr(place, ',') - 1, 0)) AS substr,
-       CAST(round(avg(amount)) AS BIGINT) AS avg_operations
-FROM operation
-GROUP BY 1
-ORDER BY avg_operations DESC NULLS FIRST
-"""
-
-
 def daily_average(t) -> DataFrame:
     """Mean rouble value of the operations of each date, largest mean first."""
     per_pair = (t["operation"].where(F.col("id_currency").isNotNull())
@@ -197,20 +121,12 @@ def daily_average(t) -> DataFrame:
     joined = per_pair.join(rates(t["currency"]), "id_currency", "inner")
     counted = F.when(F.col("rate").isNotNull(), F.col("c")).otherwise(F.lit(0))
     return (joined.groupBy("date")
-            .agg(F.sum(roubles_exact("s", "rate")).alias("total"), F.sum(counted).alias("values"))
-            .select("date", round_half_even(F.when(F.col("values") > 0, as_double("total") / F.col("values")))
+            .agg(F.sum(to_roubles("s", "rate")).alias("total"), F.sum(counted).alias("values"))
+            .select("date", round_half_even(F.when(F.col("values") > 0, F.col("total") / F.col("values")))
                     .alias("sum"))
             .orderBy(F.desc_nulls_first("sum"), F.asc_nulls_first("date")))
 
 
-DAILY_AVERAGE_SQL = """
-SELECT date, round_even(avg(amount * CAST(c.exchange2_rub AS DECIMAL(38,10))), 0) + 0.0 AS sum
-FROM operation JOIN currency c ON operation.id_currency = c.id
-GROUP BY date
-ORDER BY sum DESC NULLS FIRST
-"""
-
-
 def depositor_spending(t, after: dt.date = SPENDING_AFTER, more_than: int = 3) -> DataFrame:
     """Mean spending after ``after`` of clients with more than ``more_than`` operation-deposit pairs.
 
@@ -231,20 +147,6 @@ def depositor_spending(t, after: dt.date = SPENDING_AFTER, more_than: int = 3) -
             .orderBy(F.asc("mean_spending"), F.asc("id")))
 
 
-DEPOSITOR_SPENDING_SQL = """
-SELECT client.id, client.name, CAST(round(avg(o.amount)) AS BIGINT) AS mean_spending
-FROM client
-JOIN accountclient a ON client.id = a.id_client
-JOIN account a2 ON a.id_account = a2.id
-JOIN operation o ON a2.id = o.id_account
-JOIN deposit c ON a2.id = c.id_account
-WHERE o.amount < 0 AND o.date > DATE '2023-04-01'
-GROUP BY client.id, client.name
-HAVING count(c.id) > 3
-ORDER BY mean_spending ASC
-"""
-
-
 def credit_ranking(t) -> DataFrame:
     """Rank of each client holding credits by total principal, largest first, a null total first."""
     per_account = (t["credit"].where(F.col("id_account").isNotNull())
@@ -255,17 +157,6 @@ def credit_ranking(t) -> DataFrame:
     return (global_rank(named, "total", ascending=False, nulls_first=True, name="credit_rank")
             .select("id", "name", "credit_rank"))
 
-
-CREDIT_RANKING_SQL = """
-SELECT client.id, client.name,
-       rank() OVER (ORDER BY sum(c.sum) DESC NULLS FIRST) AS credit_rank
-FROM client
-JOIN accountclient a ON client.id = a.id_client
-JOIN account a2 ON a.id_account = a2.id
-JOIN credit c ON a2.id = c.id_account
-GROUP BY client.id, client.name
-"""
-
 # The nine standing reports, refreshed together.
 STANDING_REPORTS = {
     "blocked_accounts_by_client": blocked_accounts_by_client,

@@ -27,7 +27,7 @@ def test_no_key_or_reference_faults(dataset):
 def test_currencies(dataset):
     rows = {r.id: r for r in dataset["currency"].collect()}
     assert len(rows) == 21 and rows[10].name == "RUB" and rows[10].exchange2_rub == 1.0
-    assert rows[3].name == rows[14].name == "DZD"
+    assert len({r.name for r in rows.values()}) == 21 and rows[20].name == "INR"
 
 
 def test_accounts_belong_to_confirmed_clients(dataset):
