@@ -40,6 +40,7 @@ def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", unit: s
     found = stored(rows.select("doc_id", "row_key", F.explode(units(F.col("text"), unit, least_words)).alias("u")).select("doc_id", "row_key", "u.*"), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common line
     return found.join(first, "digest").where(place != F.col("first")).select(
         "row_key", "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
