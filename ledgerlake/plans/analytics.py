@@ -358,7 +358,8 @@ def blocked_share_by_city(t) -> DataFrame:
     """Share of operations the bank blocked, per normalised city."""
     per_raw = (t["operation"].groupBy(city_of("place").alias("raw_city"))
                .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("blocked") == F.lit(True), 1)).alias("b")))
-    return (_by_city_key(per_raw).groupBy("city")
+    # one row per city as written, so the keys need no join and the operations one scan
+    return (per_raw.withColumn("city", city_key("raw_city")).where(F.col("city") != "").groupBy("city")
             .agg(F.sum("n").cast("long").alias("operations"), F.sum("b").cast("long").alias("blocked"))
             .withColumn("share", F.col("blocked") / F.col("operations")))
 

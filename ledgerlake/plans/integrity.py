@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import email_ok, normalized_phone, phone_ok
+from ledgerlake.functions.columns import email_ok, feed_amount_rounded, normalized_phone, phone_ok
 from ledgerlake.functions.text import name_key
 from ledgerlake.operators.joins import rates
 from ledgerlake.schema import BANK_TABLES, FOREIGN_KEYS, WIDTHS
@@ -40,13 +40,14 @@ def conform_to_schema(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     first failing column named in ``reason``.
     """
     from ledgerlake.schema import table_schema
-    from pyspark.sql.types import IntegralType
+    from pyspark.sql.types import IntegralType, StringType
     fields = table_schema(table).fields
     converted, problems = [], []
     for f in fields:
         source = F.col(f.name)
         if isinstance(f.dataType, IntegralType):
-            value = F.round(source.try_cast("decimal(38,10)")).try_cast(f.dataType)
+            text = isinstance(df.schema[f.name].dataType, StringType)
+            value = (feed_amount_rounded(source) if text else F.round(source)).try_cast(f.dataType)
         else:
             value = source.try_cast(f.dataType)
         width = WIDTHS.get((table, f.name))
