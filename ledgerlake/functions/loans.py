@@ -10,6 +10,7 @@ limit.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,3 +56,31 @@ def payoff_schedule(principal: pd.Series, rate: pd.Series, payment: pd.Series,
 @F.pandas_udf(PAYOFF_TYPE)
 def payoff(principal: pd.Series, rate: pd.Series, payment: pd.Series) -> pd.DataFrame:
     return payoff_schedule(principal, rate, payment)
+
+
+def payments_by_month(after: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For ``mapInPandas``: what credits pay in each month later than ``after``, summed by currency within a batch.
+
+    Months are whole numbers, twelve to a year. Rows have id_currency, first
+    and last (the months in which the credit runs), sum, rate and payment. A
+    credit that lacks one of the last three pays nothing, and one that is
+    repaid keeps its months, with nothing paid.
+    """
+    def paid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            terms = batch[["sum", "rate", "payment"]].astype("float64")
+            balance, rate, payment = terms.where(terms.notna().all(axis=1), 0.0).to_numpy().T.copy()
+            currencies, own = np.unique(batch["id_currency"].to_numpy(), return_inverse=True)
+            first, last = batch["first"].to_numpy(), batch["last"].to_numpy()
+            for month in range(first.min(), last.max() + 1):
+                runs = (first <= month) & (month <= last)
+                grown = balance[runs] * (1 + rate[runs] / 12)
+                step = np.minimum(payment[runs], grown)
+                balance[runs] = grown - step
+                if month > after and runs.any():
+                    seen = np.bincount(own[runs], minlength=len(currencies)) > 0
+                    total = np.bincount(own[runs], weights=step, minlength=len(currencies))
+                    yield pd.DataFrame({"id": currencies[seen], "month": month, "payments_in": total[seen]})
+    return paid
