@@ -72,13 +72,20 @@ def primary_key_violations(t) -> DataFrame:
     return _union(frames)
 
 
+def _holders(rows: DataFrame, value: str, count: str, ids: str) -> DataFrame:
+    """(value, count, ids) for values held by several rows (with id and the value).
+
+    Values are counted first, so ids are gathered only for the few that repeat.
+    """
+    repeated = rows.groupBy(value).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > 1).select(value)
+    return (rows.join(repeated, value, "left_semi").groupBy(value)
+            .agg(F.count(F.lit(1)).alias(count), F.sort_array(F.collect_list("id")).alias(ids)))
+
+
 def account_number_violations(t) -> DataFrame:
     """Account numbers (trailing blanks ignored) held by more than one account row."""
-    number = F.rtrim(F.col("number"))
-    return (t["account"].where(F.col("number").isNotNull())
-            .groupBy(number.alias("number"))
-            .agg(F.count(F.lit(1)).alias("accounts"), F.sort_array(F.collect_list("id")).alias("ids"))
-            .where(F.col("accounts") > 1))
+    numbers = t["account"].where(F.col("number").isNotNull()).select("id", F.rtrim("number").alias("number"))
+    return _holders(numbers, "number", "accounts", "ids")
 
 
 def foreign_key_violations(t) -> DataFrame:
@@ -121,7 +128,8 @@ def integrity_summary(t) -> DataFrame:
     spark = t["currency"].sparkSession
     counts = _union([
         primary_key_violations(t).groupBy("table_name").count().withColumn("rule", F.lit("primary_key")),
-        account_number_violations(t).agg(F.count(F.lit(1)).alias("count"))
+        t["account"].where(F.col("number").isNotNull()).groupBy(F.rtrim("number").alias("number")).count().where(F.col("count") > 1)
+        .agg(F.count(F.lit(1)).alias("count"))
         .withColumn("table_name", F.lit("account")).withColumn("rule", F.lit("unique_number")),
         foreign_key_violations(t).groupBy("table_name").count().withColumn("rule", F.lit("foreign_key")),
         schema_conformance(t).groupBy("table_name").count().withColumn("rule", F.lit("length")),
@@ -199,11 +207,8 @@ WHERE a.id_currency IS NOT NULL AND o.id_currency IS NOT NULL AND a.id_currency
 
 def duplicate_passports(t) -> DataFrame:
     """Passport numbers (trimmed) held by two or more client rows, with the client ids."""
-    number = F.trim(F.col("passport_num"))
-    return (t["client"].where(F.col("passport_num").isNotNull() & (number != ""))
-            .groupBy(number.alias("passport_num"))
-            .agg(F.count(F.lit(1)).alias("clients"), F.sort_array(F.collect_list("id")).alias("client_ids"))
-            .where(F.col("clients") > 1))
+    numbers = t["client"].select("id", F.trim("passport_num").alias("passport_num")).where(F.col("passport_num") != "")
+    return _holders(numbers, "passport_num", "clients", "client_ids")
 
 
 def possible_duplicate_clients(t) -> DataFrame:
