@@ -1,68 +1,122 @@
-"""Lines and paragraphs that occur in more than one place.
+"""Lines and sentences that occur in more than one place.
 
 Texts are cut into lines, each line is normalised and hashed, and all hashes
 are grouped at once. The earliest place keeps its line; all later ones lose
 it. What was removed stays on record by its offsets in the original text.
+
+A passage pasted into the middle of a line leaves no whole line in common, so
+the longer sentences of a line are units as well. Where a line goes as a
+whole, its sentences are not listed again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
+from xxhash import xxh3_128_digest
 
-from ledgerlake.llm.spans import Rule, located
 from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.session import stored
 
 LEAST_WORDS = 5
+LEAST_SENTENCE_WORDS = 8
+UNITS_AT_ONCE = 50_000
+LINE = re.compile(r"[^\n]+")
+SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*")
+WORD = re.compile(r"[^\W_]+")
 
 
-def normalised(line: Column) -> Column:
-    """Letters and digits in lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]++", " "))
-
-
-def units(text: Column, unit: str, least_words: int) -> Column:
-    """The text's units of at least that many words as (start, end, digest), offsets in code points."""
-    found = located(F.regexp_extract_all(text, F.lit(unit), F.lit(0)), text, Rule("unit", unit, lambda m: F.lit(True), normalised), 0)
-    long = F.filter(found, lambda s: F.length(s["value"]) - F.length(F.replace(s["value"], F.lit(" "))) >= least_words - 1)
-    return F.transform(long, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.unhex(F.md5(s["value"])).alias("digest")))
+def units(text: str, least_words: int, least_sentence_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, digest) of the text's lines and of their sentences, offsets in code points.
 
-
-def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", unit: str = r"[^\n]+", least_words: int = LEAST_WORDS) -> DataFrame:
+    Digests are of the words alone, in lower case. Shorter units don't count,
+    nor do sentences that are a whole line.
+    """
+    for line in LINE.finditer(text):
+        words = WORD.findall(line[0].lower())
+        if len(words) < least_words:
+            continue
+        yield line.start(), line.end(), xxh3_128_digest(" ".join(words))
+        for sentence in SENTENCE.finditer(line[0]):
+            part = WORD.findall(sentence[0].lower())
+            if least_sentence_words <= len(part) < len(words):
+                yield line.start() + sentence.start(), line.start() + sentence.end(), xxh3_128_digest(" ".join(part))
+
+
+def located_units(rows: DataFrame, least_words: int, least_sentence_words: int) -> DataFrame:
+    """(doc_id, row_key, start, end, digest) from (doc_id, row_key, text), a bounded number at a time."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[int, int, int, bytes]] = []
+            for i, text in enumerate(batch.column("text")):
+                found += ((i, *unit) for unit in units(text.as_py(), least_words, least_sentence_words))
+                if len(found) >= UNITS_AT_ONCE or (found and i == batch.num_rows - 1):
+                    row, start, end, digest = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "row_key")),
+                         pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.binary())],
+                        ["doc_id", "row_key", "start", "end", "digest"])
+                    found = []
+
+    schema = StructType([rows.schema["doc_id"], rows.schema["row_key"]])
+    schema = schema.add("start", IntegerType()).add("end", IntegerType()).add("digest", BinaryType())
+    return rows.select("doc_id", "row_key", "text").mapInArrow(split, schema)
+
+
+def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
+            least_sentence_words: int = LEAST_SENTENCE_WORDS) -> DataFrame:
     """(row_key, doc_id, start, end, first_doc_id, first_start): every unit that also stands in an earlier place.
 
     Places rank by doc_id, nulls last, then by a hash of the text, then by
     offset. Null and empty texts have no units; of rows equal in id and text
-    one counts; other columns are ignored.
+    one counts; other columns are ignored. The spans of a text don't overlap.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), filled(F.col(text)).alias("text"))
-    found = stored(rows.select("doc_id", "row_key", F.explode(units(F.col("text"), unit, least_words)).alias("u")).select("doc_id", "row_key", "u.*"), "units")
+    found = stored(located_units(rows, least_words, least_sentence_words), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common line
-    return found.join(first, "digest").where(place != F.col("first")).select(
+    again = found.join(first, "digest").where(place != F.col("first")).dropDuplicates(["row_key", "start", "end"])
+    before = Window.partitionBy("row_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    outer = F.col("end") > F.coalesce(F.max("end").over(before), F.lit(-1))
+    return again.withColumn("outer", outer).where("outer").select(
         "row_key", "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 
+@F.pandas_udf(StringType())
+def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """The texts without their spans, each of which takes one white space behind it along."""
+    def rest(text: str | None, start: list[int] | None, end: list[int] | None) -> str | None:
+        if start is None:
+            return text
+        kept, at = [], 0
+        for a, b in zip(start, end):
+            kept.append(text[at:a])
+            at = b + text[b:b + 1].isspace()
+        return "".join(kept) + text[at:]
+    return pd.Series([rest(*row) for row in zip(texts, starts, ends)], dtype=object)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from the texts, and the cut spans in ``removed``.
+    """``docs`` with repeated lines and sentences cut from the texts, and the cut spans in ``removed``.
 
     A line break goes with the line before it. Texts without repeats, null
     ones included, stay as they are. A column named ``removed`` is replaced.
     """
-    gone = repeats(docs).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+    gone = repeats(docs).groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("removed", "text"))).alias("row"), "text", row_key("doc_id", "text").alias("row_key"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda seen, s: F.struct((s["end"] + 1).alias("at"), F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, s["start"] - seen["at"])).alias("out"))
-    rest = F.aggregate("removed", start, step, lambda seen: F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))))
-    return (rows.join(gone, "row_key", "left").withColumn("removed", F.sort_array("gone"))
-            .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest))
+    return (rows.join(gone, "row_key", "left").withColumn("text", cut("text", "removed.start", "removed.end"))
             .select("row.*", "text", "removed").select(*(c for c in docs.columns if c != "removed"), "removed"))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that loses lines: their offsets, and the documents that keep them."""
+    """Every document that loses lines or sentences: their offsets, and the documents that keep them."""
     found = repeats(table(spark, tables_dir, "documents"))
     return found.groupBy("row_key", "doc_id").agg(
         F.count(F.lit(1)).alias("n_removed"), F.sum(F.col("end") - F.col("start")).alias("chars_removed"),

@@ -1,4 +1,4 @@
-"""Repeated lines: the earliest place keeps them, offsets fit the original."""
+"""Repeated lines and sentences: the earliest place keeps them, offsets fit the original."""
 
 import re
 
@@ -6,12 +6,22 @@ from ledgerlake.llm.repeated_passages import repeated_passages_job, without_repe
 
 
 def brute(rows):
+    def words(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
     first, gone = {}, {}
     for i, text in sorted(rows):
-        for m in re.finditer(r"[^\n]+", text):
-            words = re.findall(r"[^\W_]+", m[0].lower())
-            if len(words) >= 5 and first.setdefault(" ".join(words), (i, m.start())) != (i, m.start()):
-                gone.setdefault(i, []).append((m.start(), m.end(), *first[" ".join(words)]))
+        for line in re.finditer(r"[^\n]+", text):
+            whole = words(line[0])
+            if len(whole) < 5:
+                continue
+            start = line.start()
+            spans = [(start, line.end())]
+            spans += [(start + s.start(), start + s.end()) for s in re.finditer(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*", line[0])
+                      if 8 <= len(words(s[0])) < len(whole)]
+            again = [(a, b, *first[key]) for a, b in spans if first.setdefault(key := " ".join(words(text[a:b])), (i, a)) != (i, a)]
+            if again:
+                gone.setdefault(i, []).extend(again[:1] if again[0][:2] == spans[0] else again)
     return gone
 
 
@@ -21,12 +31,20 @@ def test_all_documents(spark, sf001):
     assert {r.doc_id: [tuple(x) for x in r.removed] for r in got} == brute(rows)
 
 
+def test_passage_within_a_line(spark):
+    passage = "Here are nine words that were copied from elsewhere. These nine words as well were copied from there."
+    docs = spark.createDataFrame([(1, f"Start. {passage} End."), (2, f"Other words before it. {passage} And behind it.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {1: f"Start. {passage} End.", 2: "Other words before it. And behind it."}
+
+
 def test_texts_without_repeats(spark):
     line = "one two three four five"
-    rows = [(2, f"x\n{line}\ny"), (1, f"{line.upper()}!\n{line}"), (None, f"é\n{line}"), (3, None), (4, ""), (5, "a b\n" * 3000), (6, "z"), (6, "z")]
+    rows = [(2, f"x\n{line}\ny"), (1, f"{line.upper()}!\n{line}"), (None, f"é\n{line}"), (3, None), (4, ""), (5, "a b\n" * 3000), (6, "z"), (6, "z"),
+            (7, f"  {line} six seven eight. "), (8, line), (8, line)]
     docs = spark.createDataFrame([(i, t, "r", 7) for i, t in rows], "doc_id long, text string, removed string, start int")
     got = without_repeats(docs)
     assert got.columns == ["doc_id", "text", "start", "removed"]
     assert sorted((str(r.doc_id), r.text or "") for r in got.collect()) == sorted(
-        [("2", "x\ny"), ("1", f"{line.upper()}!\n"), ("None", "é\n"), ("3", ""), ("4", ""), ("5", "a b\n" * 3000), ("6", "z"), ("6", "z")])
+        [("2", "x\ny"), ("1", f"{line.upper()}!\n"), ("None", "é\n"), ("3", ""), ("4", ""), ("5", "a b\n" * 3000), ("6", "z"), ("6", "z"),
+         ("7", f"  {line} six seven eight. "), ("8", ""), ("8", "")])
     assert without_repeats(docs.where("false")).count() == 0
