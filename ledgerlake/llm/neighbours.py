@@ -13,6 +13,7 @@ a bounded sample, as the smallest that finds enough of the true neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -175,10 +176,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, recall: fl
     sample = rows.where(part).limit(2 * SAMPLE_ROWS).toPandas() if total > 1 else rows.toPandas()
     if not len(sample):
         sample = rows.limit(SAMPLE_ROWS).toPandas()
-    curves = vectors.sparkSession.sparkContext.broadcast(fit_curves(np.stack(sample.sort_values("vec_id").vector), total, k, recall))
+    fitted = fit_curves(np.stack(sample.sort_values("vec_id").vector), total, k, recall)
+    curves = vectors.sparkSession.sparkContext.broadcast(fitted)
     ranges = -(-total // RANGE_ROWS)
     asked = rows.where("asked")
-    parts = max(1, -(-asked.count() // RANGE_ROWS))  # queries of a range that are compared in one go
+    in_range = asked.count() * min(1, fitted.width + 1 / ranges)  # queries whose windows touch a range, on average
+    parts = max(1, math.ceil(in_range / RANGE_ROWS))  # those of a range are compared in so many groups
 
     def spread(ids: pd.Series) -> np.ndarray:
         return (ids.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) / 2.0 ** 53
@@ -199,7 +202,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, recall: fl
                 for r in range(ranges):
                     here = (low <= r) & (r <= high)
                     if here.any():
-                        yield pd.DataFrame({"curve": c, "range": r, "part": (b.vec_id[here] // 20 % parts).astype("int32"),
+                        yield pd.DataFrame({"curve": c, "range": r, "part": (spread(b.vec_id[here]) * parts).astype("int32"),
                                             "query_id": b.vec_id[here], "vector": b.vector[here]})
 
     keys = ["curve", "range", "part"]
