@@ -73,10 +73,10 @@ def revealing(near: DataFrame, texts: DataFrame, min_contexts: int, disclosure:
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))).alias("term"))
     with_term = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     with_entity = near.groupBy("entity", "row_key").agg(F.lit(1)).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
-    known = pairs.join(with_term, "term").join(with_entity, "entity").join(F.broadcast(total))
-    shared = F.log(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
-    own = F.log(F.col("total") / F.col("with_entity"))
+    total = F.lit(float(texts.count()))
+    known = pairs.join(with_term, "term").join(with_entity, "entity")
+    shared = F.log(F.col("together") * total / (F.col("with_term") * F.col("with_entity")))
+    own = F.log(total / F.col("with_entity"))
     return known.where((own > 0) & (shared >= disclosure * own)).select("entity", "term")
 
 
