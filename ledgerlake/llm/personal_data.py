@@ -46,6 +46,7 @@ RULES = [
 ]
 TERM = Rule("term", r"\p{L}{4,}+", lambda m: F.lit(True), F.lower)
 TERM_RANK = len(RULES)
+PRIOR_TEXTS = 0.5
 
 
 def near_terms(text: Column, span: Column, reach: int) -> Column:
@@ -59,29 +60,30 @@ def near_terms(text: Column, span: Column, reach: int) -> Column:
     return F.concat(side(first, span["start"] - first), side(span["end"], F.lit(reach)))
 
 
-def revealing(near: DataFrame, texts: DataFrame, min_contexts: int, disclosure: float) -> DataFrame:
+def revealing(near: DataFrame, held: DataFrame, texts: DataFrame, n_texts: int, disclosure: float) -> DataFrame:
     """(entity, term) pairs where the term gives away at least that share of the entity's information.
 
-    ``near`` has (entity, term, row_key, context). A pair counts only if seen in
-    several different contexts, so one text and its exact copies prove nothing.
+    ``near`` has (entity, term, text_key), ``held`` has (entity, text_key).
+    Exact copies of a text count once. Every pair is judged, also one seen a
+    single time: the chance of the entity in a text with the term starts from
+    its chance in any text, which weighs as much as ``PRIOR_TEXTS`` texts.
     """
-    pairs = (near.groupBy("entity", "term", "context").agg(F.count_distinct("row_key").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-             .where(F.col("contexts") >= min_contexts))
+    pairs = near.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     pairs = stored(pairs, "pairs")
     terms = bounded_broadcast(pairs.select("term").distinct())
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))).alias("term"))
-    with_term = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_entity = near.groupBy("entity", "row_key").agg(F.lit(1)).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    total = F.lit(float(texts.count()))
-    known = pairs.join(with_term, "term").join(with_entity, "entity")
-    shared = F.log(F.col("together") * total / (F.col("with_term") * F.col("with_entity")))
-    own = F.log(total / F.col("with_entity"))
-    return known.where((own > 0) & (shared >= disclosure * own)).select("entity", "term")
+    words = texts.select("text").distinct().select(
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))).alias("term"))
+    with_term = stored(words.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term")), "terms")
+    with_entity = stored(held.distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")), "entities")
+    known = pairs.join(bounded_broadcast(with_term), "term").join(bounded_broadcast(with_entity), "entity")
+    chance = F.col("with_entity") / F.lit(float(n_texts))
+    given_term = (F.col("together") + PRIOR_TEXTS * chance) / (F.col("with_term") + PRIOR_TEXTS)
+    own = -F.log(chance)
+    return known.where((own > 0) & (F.log(given_term) + own >= disclosure * own)).select("entity", "term")
 
 
 def scan_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = 40,
-                       min_contexts: int = 5, disclosure: float = 0.9) -> DataFrame:
+                       disclosure: float = 0.9) -> DataFrame:
     """One row per document: ``doc_id``, ``base`` (spans by pattern) and ``spans`` (those and revealing words).
 
     A null text counts as empty; repeated rows are reported once each; other
@@ -92,14 +94,15 @@ def scan_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     found = with_spans(rows, "text", RULES).withColumn("base", F.concat(*(F.col(f"spans_{r.kind}") for r in RULES)))
     around = F.transform("base", lambda s: F.struct(
         F.xxhash64(s["kind"], s["value"]).alias("entity"),
-        F.xxhash64(F.substring(F.col("text"), F.greatest(s["start"] - reach, F.lit(0)) + 1, s["end"] - s["start"] + 2 * reach)).alias("context"),
         near_terms(F.col("text"), s, reach).alias("terms")))
-    found = stored(found.select("doc_id", "row_key", "base", F.when(F.size("base") > 0, around).alias("around")), "personal")
-
-    near = (found.where(F.size("base") > 0).select("doc_id", "row_key", F.explode("around").alias("x"))
-            .select("doc_id", "row_key", "x.entity", "x.context", F.explode("x.terms").alias("t"))
-            .select("doc_id", "row_key", "entity", "context", "t.term", "t.start", "t.end"))
-    pairs = revealing(near, rows, min_contexts, disclosure)
+    found = stored(found.select("doc_id", "row_key", F.xxhash64("text").alias("text_key"), "base", F.when(F.size("base") > 0, around).alias("around")), "personal")
+
+    near = (found.where(F.size("base") > 0).select("doc_id", "row_key", "text_key", F.explode("around").alias("x"))
+            .select("doc_id", "row_key", "text_key", "x.entity", F.explode("x.terms").alias("t"))
+            .select("doc_id", "row_key", "text_key", "entity", "t.term", "t.start", "t.end"))
+    held = found.where(F.size("base") > 0).select(F.explode("around.entity").alias("entity"), "text_key")
+    n_texts = found.select("text_key").distinct().count()
+    pairs = bounded_broadcast(stored(revealing(near.select("entity", "term", "text_key"), held, rows, n_texts, disclosure), "revealing"))
     added = (near.join(pairs, ["entity", "term"]).groupBy("row_key", F.col("doc_id").alias("id"))
              .agg(F.collect_set(F.struct("start", F.lit(TERM_RANK).alias("rank"), "end", F.lit(TERM.kind).alias("kind"),
                                          F.col("term").alias("value"))).cast(SPAN_TYPE).alias("terms")))
