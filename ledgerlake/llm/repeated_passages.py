@@ -1,12 +1,13 @@
-"""Lines and sentences that occur in more than one place.
+"""Lines, sentences and passages that occur in more than one place.
 
 Texts are cut into lines, each line is normalised and hashed, and all hashes
 are grouped at once. The earliest place keeps its line; all later ones lose
 it. What was removed stays on record by its offsets in the original text.
 
 A passage pasted into the middle of a line leaves no whole line in common, so
-the longer sentences of a line are units as well. Where a line goes as a
-whole, its sentences are not listed again.
+the sentences of a line are units as well, and so are passages whose ends
+depend on the words around them alone: these are the same wherever the text is
+pasted, with or without sentence marks. Units that overlap go as one span.
 """
 
 from __future__ import annotations
@@ -14,26 +15,54 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.session import stored
 
-LEAST_WORDS = 5
-LEAST_SENTENCE_WORDS = 8
+LEAST_WORDS = 3
+LEAST_SENTENCE_WORDS = 3
+LEAST_PASSAGE_WORDS = 16
+REACH = 2  # words on each side that decide whether a passage may begin or end
 UNITS_AT_ONCE = 50_000
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*")
 WORD = re.compile(r"[^\W_]+")
 
 
+def passages(line: str) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, digest) of the passages of a line, one from each of its cuts to the first cut far enough behind.
+
+    A cut lies between two words whose joint hash is the smallest within reach.
+    The ends of the line are cuts too.
+    """
+    found = list(WORD.finditer(line))
+    if len(found) <= LEAST_PASSAGE_WORDS:
+        return
+    words = np.array([xxh3_64_intdigest(w[0].lower()) for w in found], np.uint64)
+    pairs = words[:-1] * np.uint64(3) + words[1:]
+    padded = np.pad(pairs, REACH, constant_values=np.iinfo(np.uint64).max)
+    lowest = np.ones(len(pairs), bool)
+    for i in range(1, REACH + 1):
+        lowest &= (pairs < padded[REACH - i:len(padded) - REACH - i]) & (pairs <= padded[REACH + i:len(padded) - REACH + i])
+    cuts = np.concatenate(([0], np.flatnonzero(lowest) + 1, [len(found)]))
+    ends = np.searchsorted(cuts, cuts + LEAST_PASSAGE_WORDS)
+    hashes = words.tobytes()
+    for a, end in zip(cuts.tolist(), ends.tolist()):
+        if end == len(cuts):
+            return
+        b = int(cuts[end])
+        yield found[a].start(), found[b - 1].end(), xxh3_128_digest(hashes[8 * a:8 * b])
+
+
 def units(text: str, least_words: int, least_sentence_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of the text's lines and of their sentences, offsets in code points.
+    """(start, end, digest) of the text's lines and of their sentences and passages, offsets in code points.
 
     Digests are of the words alone, in lower case. Shorter units don't count,
     nor do sentences that are a whole line.
@@ -47,6 +76,8 @@ def units(text: str, least_words: int, least_sentence_words: int) -> Iterator[tu
             part = WORD.findall(sentence[0].lower())
             if least_sentence_words <= len(part) < len(words):
                 yield line.start() + sentence.start(), line.start() + sentence.end(), xxh3_128_digest(" ".join(part))
+        if len(words) > LEAST_PASSAGE_WORDS:
+            yield from ((line.start() + a, line.start() + b, digest) for a, b, digest in passages(line[0]))
 
 
 def located_units(rows: DataFrame, least_words: int, least_sentence_words: int) -> DataFrame:
@@ -71,22 +102,26 @@ def located_units(rows: DataFrame, least_words: int, least_sentence_words: int)
 
 def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
             least_sentence_words: int = LEAST_SENTENCE_WORDS) -> DataFrame:
-    """(row_key, doc_id, start, end, first_doc_id, first_start): every unit that also stands in an earlier place.
+    """(row_key, doc_id, start, end, first_doc_id, first_start): every span that also stands in an earlier place.
 
     Places rank by doc_id, nulls last, then by a hash of the text, then by
     offset. Null and empty texts have no units; of rows equal in id and text
-    one counts; other columns are ignored. The spans of a text don't overlap.
+    one counts; other columns are ignored. The spans of a text don't overlap:
+    overlapping units are one span, with the earlier place of its first unit.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), filled(F.col(text)).alias("text"))
     found = stored(located_units(rows, least_words, least_sentence_words), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common line
-    again = found.join(first, "digest").where(place != F.col("first")).dropDuplicates(["row_key", "start", "end"])
-    before = Window.partitionBy("row_key").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    outer = F.col("end") > F.coalesce(F.max("end").over(before), F.lit(-1))
-    return again.withColumn("outer", outer).where("outer").select(
-        "row_key", "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    again = found.join(first, "digest").where(place != F.col("first"))
+    order = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "first")
+    begins = F.col("start") >= F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    again = again.withColumn("begins", begins.cast("int"))
+    again = again.withColumn("span", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    head = F.struct("start", (-F.col("end")).alias("longest"), "first")
+    return again.groupBy("row_key", "doc_id", "span").agg(F.min(head).alias("head"), F.max("end").alias("end")).select(
+        "row_key", "doc_id", "head.start", "end", F.col("head.first.doc_id").alias("first_doc_id"), F.col("head.first.start").alias("first_start"))
 
 
 @F.pandas_udf(StringType())
@@ -104,7 +139,7 @@ def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines and sentences cut from the texts, and the cut spans in ``removed``.
+    """``docs`` with repeated lines, sentences and passages cut from the texts, and the cut spans in ``removed``.
 
     A line break goes with the line before it. Texts without repeats, null
     ones included, stay as they are. A column named ``removed`` is replaced.
@@ -116,7 +151,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that loses lines or sentences: their offsets, and the documents that keep them."""
+    """Every document that loses lines, sentences or passages: their offsets, and the documents that keep them."""
     found = repeats(table(spark, tables_dir, "documents"))
     return found.groupBy("row_key", "doc_id").agg(
         F.count(F.lit(1)).alias("n_removed"), F.sum(F.col("end") - F.col("start")).alias("chars_removed"),

@@ -1,27 +1,50 @@
-"""Repeated lines and sentences: the earliest place keeps them, offsets fit the original."""
+"""Repeated lines, sentences and passages: the earliest place keeps them, offsets fit the original."""
 
+import random
 import re
 
+from xxhash import xxh3_64_intdigest
+
 from ledgerlake.llm.repeated_passages import repeated_passages_job, without_repeats
 
 
+def passages(line):
+    found = list(re.finditer(r"[^\W_]+", line))
+    words = [w[0].lower() for w in found]
+    h = [xxh3_64_intdigest(w) for w in words]
+    pair = {i: (h[i - 1] * 3 + h[i]) % 2**64 for i in range(1, len(h))}
+    cuts = [0, *(i for i in pair if all(pair[i] < pair.get(i - k, 2**64) and pair[i] <= pair.get(i + k, 2**64) for k in (1, 2))), len(h)]
+    for a in cuts:
+        b = next((b for b in cuts if b >= a + 16), None)
+        if b and len(words) > 16:
+            yield found[a].start(), found[b - 1].end(), tuple(words[a:b])
+
+
 def brute(rows):
     def words(text):
         return re.findall(r"[^\W_]+", text.lower())
 
     first, gone = {}, {}
     for i, text in sorted(rows):
+        again = []
         for line in re.finditer(r"[^\n]+", text):
             whole = words(line[0])
-            if len(whole) < 5:
+            if len(whole) < 3:
                 continue
-            start = line.start()
-            spans = [(start, line.end())]
-            spans += [(start + s.start(), start + s.end()) for s in re.finditer(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*", line[0])
-                      if 8 <= len(words(s[0])) < len(whole)]
-            again = [(a, b, *first[key]) for a, b in spans if first.setdefault(key := " ".join(words(text[a:b])), (i, a)) != (i, a)]
-            if again:
-                gone.setdefault(i, []).extend(again[:1] if again[0][:2] == spans[0] else again)
+            at = line.start()
+            spans = [(at, line.end(), " ".join(whole))]
+            spans += [(at + s.start(), at + s.end(), " ".join(words(s[0]))) for s in re.finditer(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*", line[0])
+                      if 3 <= len(words(s[0])) < len(whole)]
+            spans += [(at + a, at + b, key) for a, b, key in passages(line[0])]
+            for a, b, key in sorted(spans, key=lambda s: s[0]):
+                if first.setdefault(key, (i, a)) != (i, a):
+                    again.append((a, -b, *first[key]))
+        for a, b, *place in sorted(again):
+            spans = gone.setdefault(i, [])
+            if spans and a < spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(spans[-1][1], -b), *spans[-1][2:])
+            else:
+                spans.append((a, -b, *place))
     return gone
 
 
@@ -37,6 +60,18 @@ def test_passage_within_a_line(spark):
     assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {1: f"Start. {passage} End.", 2: "Other words before it. And behind it."}
 
 
+def test_passage_without_sentence_marks(spark):
+    words = random.Random(5)
+    some = lambda n: " ".join("".join(words.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+    passage = some(60)
+    docs = spark.createDataFrame([(i, f"{some(20 + i)} {passage} {some(30)}") for i in range(5)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeats(docs).collect()}
+    for i, text in ((r.doc_id, r.text) for r in docs.collect()):
+        left = sum(w in got[i].split() for w in passage.split())
+        assert left == 60 if i == 0 else left <= 20
+        assert set(text.split()) - set(got[i].split()) <= set(passage.split())
+
+
 def test_texts_without_repeats(spark):
     line = "one two three four five"
     rows = [(2, f"x\n{line}\ny"), (1, f"{line.upper()}!\n{line}"), (None, f"é\n{line}"), (3, None), (4, ""), (5, "a b\n" * 3000), (6, "z"), (6, "z"),
