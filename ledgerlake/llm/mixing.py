@@ -2,8 +2,8 @@
 
 First the plan: how many words each source should give, and which of its
 documents are taken how often. Documents stand in a fixed random order within
-their source. A source gives whole passes over its documents, and then as many
-from the start of the order as its target still needs.
+their source. A source gives whole passes over its documents, and then those
+from the start of the order that fit into what its target still needs.
 
 Then the order of the output. The documents of a pass form blocks, and a tree
 of splits deals the blocks to output shards: each split halves a node's blocks
@@ -27,7 +27,8 @@ MOST_REPEATS = 2
 LEVELS = 4  # splits from the root to an output shard: 16 shards
 BLOCK_BITS = 6  # 64 blocks in a pass over a source
 CELL_BITS = 12
-FILL_ROWS = 64
+END = (1 << 62)  # above every place and size
+PARTS_TYPE = "array<struct<after:bigint,upto:bigint,most:bigint>>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS) -> DataFrame:
@@ -51,52 +52,70 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def taken_once_more(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """(source, passes, last, extra): documents up to place ``last`` and those in ``extra`` are taken once more.
+    """(source, source_size, target, passes, parts): documents in one of the parts are taken once more.
 
-    ``rows`` has (source, place, size). Sizes are first summed in cells of the
-    order, so only the cell in which a target ends is looked at row by row. A
-    few of the rows behind that end then fill what is missing, largest first.
+    ``rows`` has (source, place, size). Documents are taken in their order
+    until one is larger than what is missing. That one is set aside, with all
+    later ones of more than the missing size, and the rest go on in the next
+    part, until nothing is missing or no document fits. A part holds the
+    documents between two places, both left out, up to a size.
     """
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    wanted = targets.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+    state = targets.withColumn("passes", passes).withColumns({
+        "gap": F.col("target") - F.col("passes") * F.col("source_size"), "after": F.lit(-1).cast("long"), "most": F.lit(END),
+        "open": F.lit(True), "parts": F.array().cast(PARTS_TYPE)})
+    state = stored(state, "mix")
+    while not state.where("open").isEmpty():
+        state = stored(next_part(rows, state), "mix")
+
+    # the smallest document left out may overshoot by less than is missing without it
+    missing = F.broadcast(state.where("gap > 0").select(F.col("source").alias("s"), "gap", "parts"))
+    spare = (rows.join(missing, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+             .where(~in_parts()).groupBy("s", "place", "gap").agg(F.sum("size").alias("size")).where(F.col("size") < 2 * F.col("gap"))
+             .groupBy("s").agg(F.min(F.struct("size", "place")).alias("spare")))
+    added = F.array(F.struct((F.col("spare.place") - 1).alias("after"), (F.col("spare.place") + 1).alias("upto"), F.col("spare.size").alias("most")))
+    return state.join(spare, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "source_size", "target", "passes", F.when(F.col("spare").isNull(), F.col("parts")).otherwise(F.concat("parts", added)).alias("parts"))
+
+
+def next_part(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` with one more part for every open source.
+
+    Sizes are first summed in cells of the order, so only the cell in which
+    the part ends is looked at row by row.
+    """
     cell = F.shiftright("place", 60 - CELL_BITS)
+    wanted = F.broadcast(state.where("open").select(F.col("source").alias("s"), "gap", "after", "most"))
+    left = rows.join(wanted, F.col("source").eqNullSafe(F.col("s")) & (F.col("place") > F.col("after")) & (F.col("size") <= F.col("most")))
     running = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
-    cells = rows.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-    cells = cells.withColumns({"before": F.sum("size").over(running) - F.col("size"), "n_before": F.sum("n").over(running) - F.col("n")})
-    ends = cells.join(F.broadcast(wanted.select(F.col("source").alias("s"), "rest")), F.col("source").eqNullSafe(F.col("s")))
-    ends = ends.withColumn("open", F.col("before") + F.col("size") > F.col("rest"))
-    first = F.min(F.when(F.col("open"), F.col("n_before"))).over(Window.partitionBy("source"))
-    ends = ends.withColumn("first", first).where(F.col("open") & (F.col("n_before") < F.col("first") + FILL_ROWS)).select(
-        F.col("source").alias("s"), F.col("cell").alias("c"), F.min("before").over(Window.partitionBy("source")).alias("before"), "rest")
-
-    near = rows.join(bounded_broadcast(ends), F.col("source").eqNullSafe(F.col("s")) & (cell == F.col("c")))
-    by_place = Window.partitionBy("source").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
-    near = near.withColumns({"sum": F.col("before") + F.sum("size").over(by_place), "row": F.row_number().over(by_place)})
-    within = F.col("sum") <= F.col("rest")
-    per_source = Window.partitionBy("source")
-    near = near.withColumns({"cut": F.coalesce(F.max(F.when(within, F.col("row"))).over(per_source), F.lit(0)),
-                             "reached": F.coalesce(F.max(F.when(within, F.col("sum"))).over(per_source), F.col("before")),
-                             "last": F.coalesce(F.max(F.when(within, F.col("place"))).over(per_source), F.shiftleft(F.min("c").over(per_source), 60 - CELL_BITS) - 1)})
-    behind = (F.col("row") > F.col("cut")) & (F.col("row") <= F.col("cut") + FILL_ROWS)
-    filling = near.groupBy("source").agg(F.first("last").alias("last"), F.first(F.col("rest") - F.col("reached")).alias("gap"),
-                                         F.collect_list(F.when(behind, F.struct("size", "place"))).alias("behind"))
-
-    def take(seen: Column, x: Column) -> Column:
-        fits = (x["size"] > 0) & (x["size"] <= seen["gap"])
-        return F.struct(F.when(fits, seen["gap"] - x["size"]).otherwise(seen["gap"]).alias("gap"),
-                        F.when(fits, F.array_append(seen["places"], x["place"])).otherwise(seen["places"]).alias("places"),
-                        F.when(fits | (x["size"] == 0), seen["spare"]).otherwise(x).alias("spare"))
-
-    def closest(seen: Column) -> Column:
-        # the smallest row left out may overshoot by less than is missing without it
-        better = seen["spare"]["size"] < 2 * seen["gap"]
-        return F.when(better, F.array_append(seen["places"], seen["spare"]["place"])).otherwise(seen["places"])
-    start = F.struct(F.col("gap"), F.array().cast("array<bigint>").alias("places"), F.lit(None).cast("struct<size:bigint,place:bigint>").alias("spare"))
-    chosen = filling.select("source", "last", F.aggregate(F.sort_array("behind", asc=False), start, take, closest).alias("extra"))
-    # a source without an end has all its documents taken, or none are missing
-    return wanted.join(chosen.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "source", "source_size", "target", "passes", F.coalesce("last", F.lit((1 << 60) - 1)).alias("last"),
-        F.coalesce("extra", F.array().cast("array<bigint>")).alias("extra"))
+    cells = left.groupBy("source", "gap", cell.alias("cell")).agg(F.sum("size").alias("size"))
+    cells = cells.withColumn("before", F.sum("size").over(running) - F.col("size"))
+    ends = stored(cells.groupBy(F.col("source").alias("e")).agg(
+        F.sum("size").alias("total"),
+        F.min(F.when(F.col("before") + F.col("size") > F.col("gap"), F.struct("cell", "before"))).alias("end")), "ends")
+
+    near = left.join(F.broadcast(ends.where("end is not null")), F.col("source").eqNullSafe(F.col("e")) & (cell == F.col("end.cell")))
+    reached = F.col("end.before") + F.sum("size").over(Window.partitionBy("source").orderBy("place"))  # equal places count together
+    near = near.withColumn("reached", reached)
+    within = F.col("reached") <= F.col("gap")
+    cuts = near.groupBy(F.col("source").alias("c")).agg(
+        F.min(F.when(~within, F.col("place"))).alias("cut"),
+        F.coalesce(F.max(F.when(within, F.col("reached"))), F.first("end.before")).alias("reached"))
+
+    upto = F.coalesce("cut", F.lit(END))
+    gap = F.col("gap") - F.coalesce("reached", "total", F.lit(0))
+    part = F.array(F.struct("after", upto.alias("upto"), "most"))
+    done = state.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("e")) & F.col("open"), "left")
+    done = done.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("c")) & F.col("open"), "left")
+    return done.select(
+        "source", "source_size", "target", "passes", F.when(F.col("open"), gap).otherwise(F.col("gap")).alias("gap"), upto.alias("after"),
+        F.floor(gap).cast("long").alias("most"), (F.col("open") & F.col("cut").isNotNull() & (gap >= 1)).alias("open"),
+        F.when(F.col("open"), F.concat("parts", part)).otherwise(F.col("parts")).alias("parts"))
+
+
+def in_parts() -> Column:
+    """Whether a row (with place and size) lies in one of its source's parts."""
+    return F.exists("parts", lambda p: (F.col("place") > p["after"]) & (F.col("place") < p["upto"]) & (F.col("size") <= p["most"]))
 
 
 def dealt_blocks(plan: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -132,10 +151,9 @@ def word_count(text: Column) -> Column:
 
 
 def with_turns(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``rows`` (with source and place) with their source's plan and ``copies``, how often the mix takes them."""
-    once_more = (F.col("place") <= F.col("last")) | F.array_contains("extra", F.col("place"))
+    """``rows`` (with source, place and size) with their source's plan and ``copies``, how often the mix takes them."""
     return (rows.join(bounded_broadcast(plan.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
-            .withColumn("copies", (F.col("passes") + once_more.cast("int")).cast("int")))
+            .withColumn("copies", (F.col("passes") + in_parts().cast("int")).cast("int")))
 
 
 def mixed(docs: DataFrame, levels: int = LEVELS, seed: int = 7) -> DataFrame:
@@ -146,7 +164,7 @@ def mixed(docs: DataFrame, levels: int = LEVELS, seed: int = 7) -> DataFrame:
     The same rows give the same mix.
     """
     plan, blocks = planned(docs, levels, seed)
-    rows = docs.select(F.struct("*").alias("row"), "source", place_of("doc_id", "text", seed).alias("place"))
+    rows = docs.select(F.struct("*").alias("row"), "source", place_of("doc_id", "text", seed).alias("place"), word_count(F.col("text")).alias("size"))
     turns = with_turns(rows, plan).where("copies > 0").select(
         "row", "source", "place", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn"))
     blocks = bounded_broadcast(blocks.select(F.col("source").alias("s"), F.col("turn").alias("t"), "block", "shard"))
