@@ -3,8 +3,8 @@
 Credentials are found by pattern. A corpus-wide count of owners and
 repositories per credential then tells examples that everybody copies from
 credentials that only their owner has. That count also decides about tokens
-that no pattern names: an opaque token is reported only where it belongs to
-one owner and looks live.
+that no pattern names: an opaque token is reported only where few owners have
+it in few repositories and it looks live.
 """
 
 from __future__ import annotations
@@ -34,21 +34,24 @@ def looks_live(value: Column, min_symbols: int = 8) -> Column:
     return (F.size(F.array_distinct(F.split(value, ""))) >= min_symbols) & ~value.rlike(PLACEHOLDER)
 
 
-def ownership(found: DataFrame, max_owners: int = 2) -> DataFrame:
+def ownership(found: DataFrame, max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """Per credential digest: distinct repositories and owners, and whether it is widely copied.
 
-    ``found`` has (digest, repository, owner). Three grouped counts, each on
-    an evenly spread key, so an example held by a third of all documents is
-    combined before it meets in one task.
+    ``found`` has (digest, repository, owner, text_key). Many owners make a
+    credential widely copied, and so do many repositories of a few owners.
+    Exact copies of a text count as one repository. All counts are grouped on
+    an evenly spread key first, so an example held by a third of all documents
+    is combined before it meets in one task.
     """
-    held = found.distinct().groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    return held.groupBy("digest").agg(
-        F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"),
-    ).withColumn("shared", F.col("owners") > max_owners)
+    texts = found.groupBy("digest", "text_key").agg(F.min("repository").alias("repository"))
+    repositories = texts.select("digest", "repository").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("repositories"))
+    owners = found.select("digest", "owner").distinct().groupBy("digest").agg(F.count(F.lit(1)).alias("owners"))
+    return owners.join(repositories, "digest").withColumn(
+        "shared", (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories))
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", max_owners: int = 2) -> DataFrame:
+                 owner: str = "source", max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """One row per document: its spans by pattern, and all spans with their ownership.
 
     Returns ``doc_id``, ``base`` (spans of the named patterns) and ``spans``
@@ -68,12 +71,12 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     digested = lambda spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
         F.sha2(s["value"], 256).alias("digest"), looks_live(s["value"]).alias("live")))
-    found = stored(found.select("doc_id", "repository", "owner", "row_key",
+    found = stored(found.select("doc_id", "repository", "owner", "row_key", F.xxhash64("text").alias("text_key"),
                                 digested("base").alias("base"), digested("extra").alias("extra")), "secrets")
 
     each = found.where((F.size("base") > 0) | (F.size("extra") > 0)).select(
-        "doc_id", "repository", "owner", "row_key", F.explode(F.concat("base", "extra")).alias("span"))
-    verdict = ownership(each.select(F.col("span.digest").alias("digest"), "repository", "owner"), max_owners)
+        "doc_id", "repository", "owner", "row_key", "text_key", F.explode(F.concat("base", "extra")).alias("span"))
+    verdict = ownership(each.select(F.col("span.digest").alias("digest"), "repository", "owner", "text_key"), max_owners, max_repositories)
     judged = (each.withColumn("digest", F.col("span.digest")).join(verdict, "digest")
               .where((F.col("span.kind") != OPAQUE.kind) | (F.col("span.live") & ~F.col("shared")))
               .groupBy("row_key", F.col("doc_id").alias("id"))
