@@ -30,8 +30,8 @@ LONGEST = 4
 LEAST_COUNT = 30
 TOP = 2000
 COVERED = (4, 5)  # a phrase goes if a longer one has at least four fifths of its count
-WORDS_AT_ONCE = 1_000_000
-WORDS_PER_RANGE = 2_000_000
+WORDS_AT_ONCE = 500_000
+WORDS_PER_RANGE = 1_000_000
 MOST_KNOWN_WORDS = 1_000_000
 BREAK = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 9)
@@ -64,10 +64,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def in_order(paths: np.ndarray, n_words: int) -> np.ndarray:
     """The order of the rows of ``paths``, word numbers from 0 with -1 behind the last."""
-    bits, columns = (n_words + 1).bit_length(), (paths + 1).T.astype(np.int64)
-    if bits * LONGEST < 64:
-        return np.argsort(sum(c << bits * (LONGEST - 1 - i) for i, c in enumerate(columns)))
-    return np.lexsort(columns[::-1])
+    bits = (n_words + 1).bit_length()
+    if bits * LONGEST >= 64:
+        return np.lexsort(paths.T[::-1])
+    key = np.zeros(len(paths), np.int64)
+    for column in paths.T:
+        key <<= bits
+        key += column + 1
+    return np.argsort(key)
 
 
 def first_of_each(paths: np.ndarray) -> np.ndarray:
@@ -81,12 +85,12 @@ def transducer(paths: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]
     """(nodes, counts): all distinct beginnings of the paths, in order, and how many paths begin so."""
     paths = paths[in_order(paths, n_words)]
     new = first_of_each(paths)
-    counts = np.zeros(paths.shape, np.int64)
+    counts = np.zeros(paths.shape, np.int32)
     for level in range(LONGEST):
         starts = np.flatnonzero(new[:, level])
         counts[starts, level] = np.diff(starts, append=len(paths))
     row, level = np.nonzero(new & (paths >= 0))
-    return np.where(np.arange(LONGEST) <= level[:, None], paths[row], -1), counts[row, level]
+    return np.where(np.arange(LONGEST) <= level[:, None], paths[row], np.int32(-1)), counts[row, level]
 
 
 def found_at(nodes: np.ndarray, vocabulary: list[bytes], bound: tuple[bytes, ...]) -> tuple[int, list[int]]:
@@ -128,28 +132,28 @@ def united(group: pa.Table, bounds: dict[str, list[tuple[bytes, ...]]], least: i
     words = flat("words").dictionary_encode()
     names = sorted(words.dictionary.to_pylist())
     rank = {w: i for i, w in enumerate(names)}
-    numbers = np.array([rank[w] for w in words.dictionary.to_pylist()], np.int64)[words.indices.to_numpy()]
+    numbers = np.array([rank[w] for w in words.dictionary.to_pylist()], np.int32)[words.indices.to_numpy()]
     lengths = [pc.list_value_length(group[c]).to_numpy() for c in ("words", "label")]
     label = numbers[flat("label").to_numpy() + np.repeat(np.cumsum(lengths[0]) - lengths[0], lengths[1])]
     depth, counts = flat("depth").to_numpy(), flat("count").to_numpy()
 
     def above(depth: np.ndarray) -> Iterator[np.ndarray]:
         """For each level, the last node there: the one that a deeper node's path passes."""
-        return (np.maximum.accumulate(np.where(depth == level, np.arange(len(depth)), 0)) for level in range(1, LONGEST + 1))
+        return (np.maximum.accumulate(np.where(depth == level, np.arange(len(depth), dtype=np.int32), 0)) for level in range(1, LONGEST + 1))
 
-    nodes = np.stack([np.where(depth >= level, label[at], -1) for level, at in enumerate(above(depth), 1)], axis=1)
+    nodes = np.stack([np.where(depth >= level, label[at], np.int32(-1)) for level, at in enumerate(above(depth), 1)], axis=1)
     order = in_order(nodes, len(names))
     nodes, counts = nodes[order], counts[order]
     starts = np.flatnonzero(first_of_each(nodes)[:, -1])
     nodes, counts = nodes[starts], np.add.reduceat(counts, starts)
     depth = (nodes >= 0).sum(1)
-    passed = np.stack([counts[at] for at in above(depth)], axis=1)
 
     own = found_at(nodes, names, bounds[lang][number - 1])[0] if number else 0  # nodes before it belong to earlier ranges
     kept = own + np.flatnonzero(counts[own:] >= least)
     step = -1 if backwards else 1
     phrases = [b" ".join([names[i] for i in path[:size]][::step]).decode() for path, size in zip(nodes[kept].tolist(), depth[kept])]
-    parts = [p[:size - 1] for p, size in zip(passed[kept].tolist(), depth[kept])]
+    passed = np.stack([counts[at[kept]] for at in above(depth)], axis=1)
+    parts = [p[:size - 1] for p, size in zip(passed.tolist(), depth[kept])]
     return pa.table([pa.array([lang] * len(kept), pa.string()), pa.array(phrases, pa.string()), pa.array(depth[kept], pa.int32()),
                      pa.array(counts[kept], pa.int64()), pa.array(parts, pa.list_(pa.int64()))], ["lang", "phrase", "size", "n", "parts"])
 
@@ -191,7 +195,7 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> tuple[Da
             known = set(found) - {BREAK} if sent.value is None else sent.value.get(lang, set()).intersection(found)
             vocabulary = sorted(known)
             numbers = dict(zip(vocabulary, range(len(vocabulary))))
-            codes = np.fromiter((numbers.get(w, -1) for w in found + [BREAK] * (LONGEST - 1)), np.int64)
+            codes = np.fromiter((numbers.get(w, -1) for w in found + [BREAK] * (LONGEST - 1)), np.int32)
             paths = np.lib.stride_tricks.sliding_window_view(codes, LONGEST).copy()
             paths[np.logical_or.accumulate(paths < 0, axis=1)] = -1
             yield pieces(lang, vocabulary, *transducer(paths[paths[:, 0] >= 0], len(vocabulary)), bounds.get(lang, []))
@@ -204,7 +208,7 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> tuple[Da
                 here = langs == lang
                 vocabulary = sorted({w for p in phrases[here] for w in p})
                 numbers = dict(zip(vocabulary, range(len(vocabulary))))
-                paths = np.array([[numbers[w] for w in p] + [-1] * (LONGEST - len(p)) for p in phrases[here]], np.int64)
+                paths = np.array([[numbers[w] for w in p] + [-1] * (LONGEST - len(p)) for p in phrases[here]], np.int32)
                 nodes, _ = transducer(paths, len(vocabulary))
                 given = dict(zip(map(tuple, paths.tolist()), batch.column("n").to_numpy()[here].tolist()))
                 yield pieces(lang, vocabulary, nodes, np.array([given.get(tuple(p), 0) for p in nodes.tolist()], np.int64), bounds.get(lang, []))
