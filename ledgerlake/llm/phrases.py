@@ -20,6 +20,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ WORDS_PER_RANGE = 1_000_000
 MOST_KNOWN_WORDS = 1_000_000
 BREAK = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 9)
-PIECE_TYPE = "lang string, range int, words array<binary>, depth array<tinyint>, label array<int>, count array<bigint>"
+PIECE_TYPE = "lang string, range int, words binary, depth binary, label binary, count binary"  # all but the first two compressed
 PHRASE_TYPE = "lang string, phrase string, size int, n bigint, parts array<bigint>"
 
 
@@ -107,35 +108,42 @@ def found_at(nodes: np.ndarray, vocabulary: list[bytes], bound: tuple[bytes, ...
     return low, above[:-1]
 
 
+def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(unpack(x.as_buffer()), kind) for x in column]
+
+
 def pieces(lang: str, vocabulary: list[bytes], nodes: np.ndarray, counts: np.ndarray, bounds: list[tuple[bytes, ...]]) -> pa.RecordBatch:
     """The transducer cut at ``bounds``. Each piece begins with the nodes that its bound begins with, so no path is broken."""
     cuts = [(0, []), *(found_at(nodes, vocabulary, b) for b in bounds)]
     ends = [start for start, _ in cuts[1:]] + [len(nodes)]
     depth = (nodes >= 0).sum(1)
     label = nodes[np.arange(len(nodes)), depth - 1]
-    names, rows = np.array(vocabulary, object), []
+    names, rows, pack = np.array(vocabulary, object), [], zstandard.ZstdCompressor().compress
     for number, ((start, above), end) in enumerate(zip(cuts, ends)):
         if above or end > start:
             at = np.r_[np.array(above, int), start:end]
             used, labels = np.unique(label[at], return_inverse=True)
-            rows.append((lang, number, names[used], depth[at].astype(np.int8), labels.astype(np.int32), counts[at]))
-    kinds = [pa.string(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int8()), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            parts = b" ".join(names[used]), depth[at].astype(np.int8), labels.astype(np.int32), counts[at].astype(np.int64)
+            rows.append((lang, number, *map(pack, parts)))
+    kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4]
     columns = zip(*rows) if rows else [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "range", "words", "depth", "label", "count"])
 
 
 def united(group: pa.Table, bounds: dict[str, list[tuple[bytes, ...]]], least: int, backwards: bool) -> pa.Table:
     """The phrases of one range of prefixes that occur often enough, with the counts of the parts that they begin with."""
-    group = group.combine_chunks()
     lang, number = group["lang"][0].as_py(), group["range"][0].as_py()
-    flat = lambda name: group[name].combine_chunks().flatten()
-    words = flat("words").dictionary_encode()
-    names = sorted(words.dictionary.to_pylist())
+    words = pa.chunked_array([pa.array(w.tobytes().split(b" "), pa.binary()) for w in unpacked(group["words"], np.uint8)])
+    sizes = [len(w) for w in words.chunks]
+    words = words.combine_chunks().dictionary_encode()
+    found = words.dictionary.to_pylist()
+    names = sorted(found)
     rank = {w: i for i, w in enumerate(names)}
-    numbers = np.array([rank[w] for w in words.dictionary.to_pylist()], np.int32)[words.indices.to_numpy()]
-    lengths = [pc.list_value_length(group[c]).to_numpy() for c in ("words", "label")]
-    label = numbers[flat("label").to_numpy() + np.repeat(np.cumsum(lengths[0]) - lengths[0], lengths[1])]
-    depth, counts = flat("depth").to_numpy(), flat("count").to_numpy()
+    numbers = np.array([rank[w] for w in found], np.int32)[words.indices.to_numpy()]
+    labels = unpacked(group["label"], np.int32)
+    label = np.concatenate([own[x] for own, x in zip(np.split(numbers, np.cumsum(sizes)[:-1]), labels)])
+    depth, counts = np.concatenate(unpacked(group["depth"], np.int8)), np.concatenate(unpacked(group["count"], np.int64))
 
     def above(depth: np.ndarray) -> Iterator[np.ndarray]:
         """For each level, the last node there: the one that a deeper node's path passes."""
