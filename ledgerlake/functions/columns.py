@@ -25,10 +25,14 @@ def to_roubles(amount, rate) -> Column:
 def round_half_even(x, scale: int = 0) -> Column:
     """Round a double to ``scale`` places, ties to the even neighbour.
 
-    It is first rounded four places further, so the last bits of a sum, which
-    depend on the order of its parts, can't turn a tie into something else.
+    The last bits of a sum depend on the order of its parts. A value that
+    differs from a tie in no more than these (about 15 digits agree) is one.
     """
-    return F.bround(F.bround(col(x), scale + 4), scale)
+    moved = col(x) * float(10 ** scale)
+    below = F.floor(moved)
+    even = F.when(below % 2 == 0, below).otherwise(below + 1)
+    tie = (F.abs(moved) < 1e15) & (F.abs(moved - below - 0.5) <= F.abs(moved) * 5e-15)
+    return F.when(tie, even / float(10 ** scale)).otherwise(F.bround(col(x), scale))
 
 
 def mean_half_away(total, count) -> Column:

@@ -28,7 +28,7 @@ class RefusedRows(ValueError):
     """A batch holds rows that the table can't take; nothing of it was stored."""
 
 
-def _refuse(rows: DataFrame, value: Column, keys: DataFrame, rule: str) -> DataFrame:
+def refuse(rows: DataFrame, value: Column, keys: DataFrame, rule: str) -> DataFrame:
     """Give ``rule`` to the rows without one whose value is in ``keys`` (one column, ``key``, without repeats).
 
     Only keys that break a rule are joined. They are few, so a key that most rows share costs nothing extra.
@@ -50,17 +50,17 @@ def judged(rows: DataFrame, name: str, parents, existing: DataFrame | None = Non
         if child == name:
             named = rows.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).distinct()
             orphans = named.join(parents[parent].select(F.col("id").alias("key")), "key", "left_anti")
-            found = _refuse(found, F.col(column), orphans, "foreign_key")
+            found = refuse(found, F.col(column), orphans, "foreign_key")
     if name == "account":
         number = F.rtrim(F.col("number"))
         if existing is not None:
-            found = _refuse(found, number, existing.select(number.alias("key")).distinct(), "unique_number")
+            found = refuse(found, number, existing.select(number.alias("key")).distinct(), "unique_number")
         held = (found.where(F.col("rule").isNull() & F.col("number").isNotNull()).groupBy(number.alias("key"))
                 .agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last")).drop("last"))
         found = found.join(held, number == F.col("key"), "left").withColumn(
             "rule", F.coalesce("rule", F.when(F.col("id") > F.col("first"), F.lit("unique_number")))).drop("key", "first")
     if existing is not None:
-        found = _refuse(found, F.col("id"), existing.select(F.col("id").alias("key")).distinct(), "primary_key")
+        found = refuse(found, F.col("id"), existing.select(F.col("id").alias("key")).distinct(), "primary_key")
     copy = F.row_number().over(Window.partitionBy("id", "rule").orderBy(*columns_of(name)))
     return found.withColumn("rule", F.coalesce("rule", F.when(F.col("id").isNull() | (copy > 1), F.lit("primary_key"))))
 

@@ -88,18 +88,30 @@ def account_number_violations(t) -> DataFrame:
     return _holders(numbers, "number", "accounts", "ids")
 
 
+def _keys_and_references(t) -> DataFrame:
+    """(parent, value, table_name, column_name, id) of every non-null reference, and of every parent's id with no table_name."""
+    frames, parents = [], {parent for _, _, parent in FOREIGN_KEYS}
+    for name in BANK_TABLES:
+        held = [(parent, F.col(column), name, column) for child, column, parent in FOREIGN_KEYS if child == name]
+        held += [(name, F.col("id"), None, None)] if name in parents else []
+        entries = F.array(*(F.struct(F.lit(parent).alias("parent"), value.alias("value"), F.lit(table).cast("string").alias("table_name"),
+                                     F.lit(column).cast("string").alias("column_name")) for parent, value, table, column in held))
+        if held:
+            frames.append(t[name].select("id", F.explode(entries).alias("x")).select("x.*", "id").where("value is not null"))
+    return _union(frames)
+
+
 def foreign_key_violations(t) -> DataFrame:
-    """Child rows whose non-null foreign key names no parent id, over the twelve keys."""
-    frames = []
-    for child, column, parent in FOREIGN_KEYS:
-        keys = t[child].select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-        parents = t[parent].select(F.col("id").alias("value"))
-        missing = keys.join(parents, "value", "left_anti")
-        rows = (t[child].select("id", F.col(column).alias("value"))
-                .join(missing, "value", "left_semi"))
-        frames.append(rows.select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                                  "id", "value"))
-    return _union(frames).distinct()
+    """Child rows whose non-null foreign key names no parent id, over the twelve keys.
+
+    All keys are checked in one grouping, so every table is read twice: once
+    for its keys and once for the rows that hold a missing one.
+    """
+    held = _keys_and_references(t)
+    missing = held.groupBy("parent", "value").agg(F.max(F.col("table_name").isNull()).alias("exists")).where(~F.col("exists"))
+    # an inner join, since Spark moves a semi join below the union and then repeats the grouping for each table
+    return (held.where("table_name is not null").join(missing, ["parent", "value"])
+            .select("table_name", "column_name", "id", "value").distinct())
 
 
 def schema_conformance(t) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A table named ``t`` is either the Parquet file ``<base>/t.parquet`` or the
 folder ``<base>/t`` (a lake table written by this package, possibly in
-several appended batches). Tables are read with their declared schema, so
+several appended batches, of which only complete ones are read). Tables are read with their declared schema, so
 Spark skips footer inference, prunes columns and pushes filters into the scan.
 """
 
@@ -13,17 +13,11 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schema import FEED_DDL, TABLE_DDL
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+from ledgerlake.sources.batches import MARKERS, fs_and_path, read_batches
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -42,7 +36,10 @@ def read_table(spark: SparkSession, base: str, name: str, columns=None) -> DataF
     reader = spark.read
     if ddl is not None:
         reader = reader.schema(ddl)
-    df = reader.parquet(path)
+    if path_exists(spark, f"{path}/{MARKERS}"):
+        df = read_batches(spark, path, ddl)
+    else:
+        df = reader.parquet(path)
     if ddl is not None:
         declared = [f.split()[0] for f in ddl.split(", ")]
         df = df.select(*declared)

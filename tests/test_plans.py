@@ -1,5 +1,7 @@
 """Physical plans: no Cartesian products, no row-at-a-time Python, filters and pruning at the scan."""
 
+import re
+
 import pytest
 
 from ledgerlake.plans import analytics, integrity, reports
@@ -44,3 +46,10 @@ def test_single_partition_work_is_bounded(spark, sf0001):
     for i in singles:
         below = next(line for line in lines[i + 1:] if line.strip())
         assert "HashAggregate" in below and "_rank_bucket" in below
+
+
+def test_foreign_keys_read_each_table_twice(spark, sf0001):
+    """Once for its keys and once for the rows that hold a missing one, whatever the number of keys."""
+    plan = _plan(integrity.foreign_key_violations(Tables(spark, sf0001)))
+    scans = re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan)
+    assert len(set(scans)) == 10 and max(map(scans.count, set(scans))) <= 2

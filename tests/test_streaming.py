@@ -9,10 +9,11 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of_spark
 from ledgerlake.plans import ingest, reports
+from ledgerlake.sources.batches import append_batch, read_batches, stored_batches
 from ledgerlake.sources.tables import Tables
 from ledgerlake.streaming import feed as sfeed
 from ledgerlake.streaming import operations as sops
-from ledgerlake.streaming.sinks import stream_table
+from ledgerlake.streaming.sinks import BatchLog, stream_table
 
 CHUNKS = 6
 
@@ -128,12 +129,36 @@ def test_feed_stream_dedup(spark, sf, tmp_path):
 
 
 def test_feed_stream_ingest(spark, sf, tmp_path):
+    """The stream appends to a table that a load has filled before, is stopped and started again, and leaves the rows of one whole load."""
     lake, release = _staged(tmp_path, f"{sf}/txn_feed.parquet", "txn_feed")
-    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    base = int(duck("SELECT max(id) AS m FROM operation", sf)["m"][0])
-    _two_runs(release, lambda: sfeed.start_feed_ingest(stream_table(spark, lake, "txn_feed", 1), base, log, ckpt))
-    feed = Tables(spark, sf)["txn_feed"]
-    expected, _ = ingest.prepare_load(feed, base, head=None, max_customers=None)
-    got = sfeed.feed_ingest_result(spark, log)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0
+    log, ckpt, table = str(tmp_path / "log"), str(tmp_path / "ckpt"), str(tmp_path / "lake" / "operation")
+    stored = Tables(spark, sf)["operation"]
+    append_batch(stored, table, "first load")
+    _two_runs(release, lambda: sfeed.start_feed_ingest(stream_table(spark, lake, "txn_feed", 1), table, log, ckpt))
+    base = stored.agg({"id": "max"}).first()[0]
+    expected, _ = ingest.prepare_load(Tables(spark, sf)["txn_feed"], base, head=None, max_customers=None)
+    both = expected.unionByName(stored)
+    got = Tables(spark, str(tmp_path / "lake"))["operation"]
+    assert got.count() == both.count() and got.exceptAll(both).count() == 0
+    assert sfeed.feed_ingest_result(spark, table).count() == expected.count()
+
+
+def test_known_customers_from_full_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sfeed, "FULL_LIST_EVERY", 2)
+    log = BatchLog(spark, str(tmp_path))
+    for i in range(5):
+        known = sfeed.known_customers(log, i)
+        assert sorted(r.customer_no for r in known.collect()) == list(range(i))
+        new = spark.createDataFrame([(f"C{i}", i)], sfeed.CUSTOMERS_SCHEMA)
+        log.write(i, {"customers": new} | ({"all_customers": known} if i % 2 == 0 else {}))
+
+
+def test_batches_appear_whole(spark, tmp_path):
+    table, rows = str(tmp_path / "operation"), spark.range(3).toDF("id")
+    assert read_batches(spark, table, "id long").count() == 0
+    rows.write.parquet(f"{table}/batch=1/attempt=stopped")  # as a run leaves it that stops before its marker
+    assert stored_batches(spark, table) == {}
+    for _ in range(2):
+        append_batch(rows, table, "1")
+    append_batch(rows.where("id > 5"), table, "a/b =2")
+    assert list(stored_batches(spark, table)) == ["a/b =2", "1"] and read_batches(spark, table, "id long").count() == 3
