@@ -1,13 +1,15 @@
-"""Lines, sentences and passages that occur in more than one place.
-
-Texts are cut into lines, each line is normalised and hashed, and all hashes
-are grouped at once. The earliest place keeps its line; all later ones lose
-it. What was removed stays on record by its offsets in the original text.
-
-A passage pasted into the middle of a line leaves no whole line in common, so
-the sentences of a line are units as well, and so are passages whose ends
-depend on the words around them alone: these are the same wherever the text is
-pasted, with or without sentence marks. Units that overlap go as one span.
+"""Passages that occur in more than one place.
+
+Texts are cut into sentences. A long one, such as a line without sentence
+marks, is cut further between words, at places that depend on the words around
+them alone, so a passage gives the same pieces wherever it is pasted. Pieces are
+normalised and hashed, and all hashes are grouped at once. The earliest place
+keeps its piece. Later ones lose it where enough repeated text follows without
+a gap: a short sentence that occurs twice by chance stays. What was removed
+stays on record by its offsets in the original text.
+
+Pieces don't overlap, and the earliest copy of a repeated sentence keeps all of
+its pieces, so every sentence that is removed still stands whole somewhere.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,102 +27,90 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.session import stored
 
-LEAST_WORDS = 3
-LEAST_SENTENCE_WORDS = 3
-LEAST_PASSAGE_WORDS = 16
-REACH = 2  # words on each side that decide whether a passage may begin or end
+LEAST_WORDS = 15  # of repeated text without a gap
+LONG_SENTENCE = 24  # words
+REACH = 2  # words on each side that decide whether a long sentence may be cut
+PART = 1  # hash seed for parts of a sentence: they don't stand for a whole one of the same words
 UNITS_AT_ONCE = 50_000
-LINE = re.compile(r"[^\n]+")
-SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？]*[.!?。！？]*")
-WORD = re.compile(r"[^\W_]+")
+SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
+# Chinese, Japanese and Korean are written without spaces: two signs count as a word.
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]{1,2}|(?:(?![\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af])[^\W_])+")
 
 
-def passages(line: str) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of the passages of a line, one from each of its cuts to the first cut far enough behind.
+def cuts(words: list[str]) -> list[int]:
+    """The words before which a long sentence is cut: those whose hash, joint with that of the word before, is the smallest within reach."""
+    hashes = [xxh3_64_intdigest(w) for w in words]
+    pairs = [(3 * a + b) % 2 ** 64 for a, b in zip(hashes, hashes[1:])]
+    return [i + 1 for i, x in enumerate(pairs) if x == min(pairs[max(i - REACH, 0):i + REACH + 1])]
 
-    A cut lies between two words whose joint hash is the smallest within reach.
-    The ends of the line are cuts too.
-    """
-    found = list(WORD.finditer(line))
-    if len(found) <= LEAST_PASSAGE_WORDS:
-        return
-    words = np.array([xxh3_64_intdigest(w[0].lower()) for w in found], np.uint64)
-    pairs = words[:-1] * np.uint64(3) + words[1:]
-    padded = np.pad(pairs, REACH, constant_values=np.iinfo(np.uint64).max)
-    lowest = np.ones(len(pairs), bool)
-    for i in range(1, REACH + 1):
-        lowest &= (pairs < padded[REACH - i:len(padded) - REACH - i]) & (pairs <= padded[REACH + i:len(padded) - REACH + i])
-    cuts = np.concatenate(([0], np.flatnonzero(lowest) + 1, [len(found)]))
-    ends = np.searchsorted(cuts, cuts + LEAST_PASSAGE_WORDS)
-    hashes = words.tobytes()
-    for a, end in zip(cuts.tolist(), ends.tolist()):
-        if end == len(cuts):
-            return
-        b = int(cuts[end])
-        yield found[a].start(), found[b - 1].end(), xxh3_128_digest(hashes[8 * a:8 * b])
-
-
-def units(text: str, least_words: int, least_sentence_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of the text's lines and of their sentences and passages, offsets in code points.
-
-    Digests are of the words alone, in lower case. Shorter units don't count,
-    nor do sentences that are a whole line.
-    """
-    for line in LINE.finditer(text):
-        words = WORD.findall(line[0].lower())
-        if len(words) < least_words:
+
+def pieces(text: str) -> Iterator[tuple[int, int, int, bytes, int, bytes | None]]:
+    """(start, end, words, digest, sentence's start, long sentence's digest), offsets in code points. Digests are of the words alone, in lower case."""
+    for sentence in SENTENCE.finditer(text):
+        at, found = sentence.start(), list(WORD.finditer(sentence[0]))
+        words = [w[0].lower() for w in found]
+        if not words:
+            continue
+        digest = xxh3_128_digest(" ".join(words))
+        if len(words) <= LONG_SENTENCE:
+            yield at, sentence.end(), len(words), digest, at, None
             continue
-        yield line.start(), line.end(), xxh3_128_digest(" ".join(words))
-        for sentence in SENTENCE.finditer(line[0]):
-            part = WORD.findall(sentence[0].lower())
-            if least_sentence_words <= len(part) < len(words):
-                yield line.start() + sentence.start(), line.start() + sentence.end(), xxh3_128_digest(" ".join(part))
-        if len(words) > LEAST_PASSAGE_WORDS:
-            yield from ((line.start() + a, line.start() + b, digest) for a, b, digest in passages(line[0]))
+        bounds = [0, *cuts(words), len(words)]
+        for a, b in zip(bounds, bounds[1:]):
+            start, end = at + found[a].start() if a else at, at + found[b - 1].end() if b < len(words) else sentence.end()
+            yield start, end, b - a, xxh3_128_digest(" ".join(words[a:b]), PART), at, digest
 
 
-def located_units(rows: DataFrame, least_words: int, least_sentence_words: int) -> DataFrame:
-    """(doc_id, row_key, start, end, digest) from (doc_id, row_key, text), a bounded number at a time."""
+def located_pieces(rows: DataFrame) -> DataFrame:
+    """What ``pieces`` finds in (doc_id, row_key, text), a bounded number at a time, with ``at``, the piece's number in its text."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int, int, bytes]] = []
+            found: list[tuple] = []
             for i, text in enumerate(batch.column("text")):
-                found += ((i, *unit) for unit in units(text.as_py(), least_words, least_sentence_words))
+                found += ((i, at, *piece) for at, piece in enumerate(pieces(text.as_py())))
                 if len(found) >= UNITS_AT_ONCE or (found and i == batch.num_rows - 1):
-                    row, start, end, digest = zip(*found)
+                    row, *columns = zip(*found)
                     yield pa.RecordBatch.from_arrays(
                         [*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "row_key")),
-                         pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(digest, pa.binary())],
-                        ["doc_id", "row_key", "start", "end", "digest"])
+                         *(pa.array(c, pa.binary() if name in ("digest", "whole") else pa.int32()) for c, name in zip(columns, names))],
+                        ["doc_id", "row_key", *names])
                     found = []
 
+    names = ["at", "start", "end", "words", "digest", "sentence", "whole"]
     schema = StructType([rows.schema["doc_id"], rows.schema["row_key"]])
-    schema = schema.add("start", IntegerType()).add("end", IntegerType()).add("digest", BinaryType())
+    for name in names:
+        schema = schema.add(name, BinaryType() if name in ("digest", "whole") else IntegerType())
     return rows.select("doc_id", "row_key", "text").mapInArrow(split, schema)
 
 
-def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS,
-            least_sentence_words: int = LEAST_SENTENCE_WORDS) -> DataFrame:
-    """(row_key, doc_id, start, end, first_doc_id, first_start): every span that also stands in an earlier place.
+def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """(row_key, doc_id, start, end, first_doc_id, first_start): every passage whose pieces also stand in earlier places.
 
     Places rank by doc_id, nulls last, then by a hash of the text, then by
-    offset. Null and empty texts have no units; of rows equal in id and text
-    one counts; other columns are ignored. The spans of a text don't overlap:
-    overlapping units are one span, with the earlier place of its first unit.
+    offset. A passage is a run of repeated pieces with ``least_words`` in all;
+    the place of its first piece is given. Null and empty texts have no
+    sentences; of rows equal in id and text one counts; other columns are
+    ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), filled(F.col(text)).alias("text"))
-    found = stored(located_units(rows, least_words, least_sentence_words), "units")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "start")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common line
-    again = found.join(first, "digest").where(place != F.col("first"))
-    order = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "first")
-    begins = F.col("start") >= F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    again = again.withColumn("begins", begins.cast("int"))
-    again = again.withColumn("span", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    head = F.struct("start", (-F.col("end")).alias("longest"), "first")
-    return again.groupBy("row_key", "doc_id", "span").agg(F.min(head).alias("head"), F.max("end").alias("end")).select(
-        "row_key", "doc_id", "head.start", "end", F.col("head.first.doc_id").alias("first_doc_id"), F.col("head.first.start").alias("first_start"))
+    found = stored(located_pieces(rows), "pieces")
+    place = lambda start: F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", F.col(start).alias("start"))
+    long = found.where("whole is not null")
+    places = found.select("digest", place("start").alias("place")).unionByName(long.select(F.col("whole").alias("digest"), place("sentence").alias("place")))
+    first = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
+    first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common sentence
+
+    again = found.where("whole is null").join(first, "digest").where(place("start") != F.col("first"))
+    # a long sentence that repeats as a whole is kept or removed as a whole
+    of_whole = first.select(F.col("digest").alias("whole"), F.col("first").alias("first_whole"))
+    parts = long.join(first, "digest").join(of_whole, "whole", "left").where(
+        F.coalesce(F.col("first_whole") != place("sentence"), F.col("first") != place("start")))
+    columns = ["row_key", "doc_id", "at", "start", "end", "words", "first"]
+    again = again.select(columns).unionByName(parts.select(columns)).distinct()
+    run = F.col("at") - F.row_number().over(Window.partitionBy("row_key", "doc_id").orderBy("at"))
+    passages = again.withColumn("run", run).groupBy("row_key", "doc_id", "run").agg(
+        F.min(F.struct("start", "first")).alias("head"), F.max("end").alias("end"), F.sum("words").alias("words")).where(F.col("words") >= least_words)
+    return passages.select("row_key", "doc_id", "head.start", "end", F.col("head.first.doc_id").alias("first_doc_id"), F.col("head.first.start").alias("first_start"))
 
 
 @F.pandas_udf(StringType())
@@ -138,20 +127,20 @@ def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
     return pd.Series([rest(*row) for row in zip(texts, starts, ends)], dtype=object)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines, sentences and passages cut from the texts, and the cut spans in ``removed``.
+def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with repeated passages cut from the texts, and the cut spans in ``removed``.
 
     A line break goes with the line before it. Texts without repeats, null
     ones included, stay as they are. A column named ``removed`` is replaced.
     """
-    gone = repeats(docs).groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    gone = repeats(docs, least_words=least_words).groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("removed", "text"))).alias("row"), "text", row_key("doc_id", "text").alias("row_key"))
     return (rows.join(gone, "row_key", "left").withColumn("text", cut("text", "removed.start", "removed.end"))
             .select("row.*", "text", "removed").select(*(c for c in docs.columns if c != "removed"), "removed"))
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that loses lines, sentences or passages: their offsets, and the documents that keep them."""
+    """Every document that loses passages: their offsets, and the documents that keep them."""
     found = repeats(table(spark, tables_dir, "documents"))
     return found.groupBy("row_key", "doc_id").agg(
         F.count(F.lit(1)).alias("n_removed"), F.sum(F.col("end") - F.col("start")).alias("chars_removed"),
