@@ -28,8 +28,8 @@ from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.session import stored
 
 LEAST_WORDS = 15  # of repeated text without a gap
-LONG_SENTENCE = 24  # words
-REACH = 2  # words on each side that decide whether a long sentence may be cut
+LONG_SENTENCE = 40  # words
+REACH = 3  # words on each side that decide whether a long sentence may be cut
 PART = 1  # hash seed for parts of a sentence: they don't stand for a whole one of the same words
 UNITS_AT_ONCE = 50_000
 SENTENCE = re.compile(r"[^\s.!?。！？][^.!?。！？\n]*[.!?。！？]*")
@@ -96,8 +96,8 @@ def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_w
     found = stored(located_pieces(rows), "pieces")
     place = lambda start: F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", F.col(start).alias("start"))
     long = found.where("whole is not null")
-    places = found.select("digest", place("start").alias("place")).unionByName(long.select(F.col("whole").alias("digest"), place("sentence").alias("place")))
-    first = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
+    places = found.select("digest", place("start").alias("place")).unionByName(long.where("start = sentence").select(F.col("whole").alias("digest"), place("sentence").alias("place")))
+    first = places.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     first = stored(first, "first")  # read back, the join's two sides are plain tables, and Spark can split a very common sentence
 
     again = found.where("whole is null").join(first, "digest").where(place("start") != F.col("first"))
@@ -106,8 +106,10 @@ def repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_w
     parts = long.join(first, "digest").join(of_whole, "whole", "left").where(
         F.coalesce(F.col("first_whole") != place("sentence"), F.col("first") != place("start")))
     columns = ["row_key", "doc_id", "at", "start", "end", "words", "first"]
-    again = again.select(columns).unionByName(parts.select(columns)).distinct()
-    run = F.col("at") - F.row_number().over(Window.partitionBy("row_key", "doc_id").orderBy("at"))
+    in_text = Window.partitionBy("row_key", "doc_id").orderBy("at")
+    again = again.select(columns).unionByName(parts.select(columns)).withColumn("before", F.lag("at").over(in_text))
+    again = again.where(~F.col("at").eqNullSafe(F.col("before")))  # rows equal in id and text have the same places
+    run = F.col("at") - F.row_number().over(in_text)
     passages = again.withColumn("run", run).groupBy("row_key", "doc_id", "run").agg(
         F.min(F.struct("start", "first")).alias("head"), F.max("end").alias("end"), F.sum("words").alias("words")).where(F.col("words") >= least_words)
     return passages.select("row_key", "doc_id", "head.start", "end", F.col("head.first.doc_id").alias("first_doc_id"), F.col("head.first.start").alias("first_start"))
