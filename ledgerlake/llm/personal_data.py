@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.spans import SPAN_TYPE, Rule, listed, located, with_spans
+from ledgerlake.llm.spans import SPAN_TYPE, Rule, apart, leading, listed, running, with_spans
 from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.session import stored
@@ -44,20 +44,18 @@ RULES = [
     Rule("card", r"[0-9](?:[\x20-]?[0-9])++", lambda m: F.when(between(digits(m), 12, 19), luhn(digits(m))).otherwise(False)),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: between(digits(m), 9, 15)),
 ]
-TERM = Rule("term", r"\p{L}{4,}+", lambda m: F.lit(True), F.lower)
+TERM = Rule("term", r"\p{L}++", lambda m: F.lit(True), F.lower)
 TERM_RANK = len(RULES)
 PRIOR_TEXTS = 0.5
+PAGE = 1000  # characters
 
 
-def near_terms(text: Column, span: Column, reach: int) -> Column:
-    """The words wholly within ``reach`` characters before or after a span, as spans of the text."""
-    def side(start: Column, length: Column) -> Column:
-        part = F.substring(text, start + 1, length)
-        spans = located(F.regexp_extract_all(part, F.lit(TERM.pattern), F.lit(0)), part, TERM, TERM_RANK)
-        return F.transform(spans, lambda s: F.struct((s["start"] + start).alias("start"), (s["end"] + start).alias("end"),
-                                                     s["value"].alias("term")))
-    first = F.greatest(span["start"] - reach, F.lit(0))
-    return F.concat(side(first, span["start"] - first), side(span["end"], F.lit(reach)))
+def near_terms(terms: Column, span: Column, reach: int) -> Column:
+    """The words of an ordered list that stand, at least in part, within ``reach`` characters before or after a span."""
+    first = leading(terms, lambda t: t["end"] <= span["start"] - reach)
+    last = leading(terms, lambda t: t["start"] < span["end"] + reach)
+    return F.transform(F.slice(terms, first + 1, last - first), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("term")))
 
 
 def revealing(near: DataFrame, held: DataFrame, texts: DataFrame, n_texts: int, disclosure: float) -> DataFrame:
@@ -92,10 +90,11 @@ def scan_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row_key"), filled(F.col(text)).alias("text"))
     found = with_spans(rows, "text", RULES).withColumn("base", F.concat(*(F.col(f"spans_{r.kind}") for r in RULES)))
+    found = with_spans(found.withColumn("telling", F.when(F.size("base") > 0, F.col("text")).otherwise("")), "telling", [TERM])
+    found = found.withColumn("terms", apart(F.col("spans_term"), F.col("base")))
     around = F.transform("base", lambda s: F.struct(
-        F.xxhash64(s["kind"], s["value"]).alias("entity"),
-        near_terms(F.col("text"), s, reach).alias("terms")))
-    found = stored(found.select("doc_id", "row_key", F.xxhash64("text").alias("text_key"), "base", F.when(F.size("base") > 0, around).alias("around")), "personal")
+        F.xxhash64(s["kind"], s["value"]).alias("entity"), near_terms(F.col("terms"), s, reach).alias("terms")))
+    found = stored(found.select("doc_id", "row_key", F.xxhash64("text").alias("text_key"), "base", around.alias("around")), "personal")
 
     near = (found.where(F.size("base") > 0).select("doc_id", "row_key", "text_key", F.explode("around").alias("x"))
             .select("doc_id", "row_key", "text_key", "x.entity", F.explode("x.terms").alias("t"))
@@ -106,21 +105,27 @@ def scan_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     added = (near.join(pairs, ["entity", "term"]).groupBy("row_key", F.col("doc_id").alias("id"))
              .agg(F.collect_set(F.struct("start", F.lit(TERM_RANK).alias("rank"), "end", F.lit(TERM.kind).alias("kind"),
                                          F.col("term").alias("value"))).cast(SPAN_TYPE).alias("terms")))
-    inside = lambda t: F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     return (found.join(added, (found["row_key"] == added["row_key"]) & found["doc_id"].eqNullSafe(added["id"]), "left")
-            .select("doc_id", "base", F.concat("base", F.filter(F.coalesce("terms", F.array().cast(SPAN_TYPE)), lambda t: ~inside(t))).alias("spans")))
+            .select("doc_id", "base", F.concat("base", F.coalesce("terms", F.array().cast(SPAN_TYPE))).alias("spans")))
 
 
 def blanked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping spans the first counts."""
-    def step(seen: Column, s: Column) -> Column:
-        cut = F.concat(seen["out"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit("["), s["kind"], F.lit("]"))
-        overlaps = s["start"] < seen["at"]
-        return F.struct(F.when(overlaps, F.greatest(seen["at"], s["end"])).otherwise(s["end"]).alias("at"),
-                        F.when(overlaps, seen["out"]).otherwise(cut).alias("out"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(F.array_sort(spans), start, step,
-                       lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
+    """The text with every span replaced by its kind in brackets; of overlapping spans the first counts.
+
+    Text is taken from pages, as finding a position in a long text means reading all before it.
+    """
+    def between_spans(pages: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first, last = (F.floor(at / PAGE).cast("int") for at in (start, end - 1))
+            joined = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.when(end > start, F.substring(joined, start % PAGE + 1, end - start)).otherwise("")
+
+        ordered = F.sort_array(spans)
+        seen = F.concat(F.array(F.lit(0)), running(F.transform(ordered, lambda s: s["end"]), F.greatest))
+        pieces = F.zip_with(ordered, seen, lambda s, at: F.when(s.isNull(), part(at, F.length(text))).when(s["start"] < at, "")
+                            .otherwise(F.concat(part(at, s["start"]), F.lit("["), s["kind"], F.lit("]"))))
+        return F.array_join(pieces, "")
+    return F.get(F.transform(F.array(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PAGE}}}+"), F.lit(0))), between_spans), F.lit(0))
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

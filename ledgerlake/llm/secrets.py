@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.spans import Rule, listed, with_spans
+from ledgerlake.llm.spans import Rule, apart, listed, with_spans
 from ledgerlake.llm.tables import filled, row_key, table
 from ledgerlake.session import stored
 
@@ -66,8 +66,7 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
                        filled(F.col(text)).alias("text"))
     kinds = with_spans(rows, "text", [*RULES, OPAQUE])
     base = F.concat(*(F.col(f"spans_{r.kind}") for r in RULES))
-    found = kinds.withColumn("base", base).withColumn("extra", F.filter(
-        "spans_opaque", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))))
+    found = kinds.withColumn("base", base).withColumn("extra", apart(F.col("spans_opaque"), F.col("base")))
     digested = lambda spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
         F.sha2(s["value"], 256).alias("digest"), looks_live(s["value"]).alias("live")))
