@@ -38,10 +38,19 @@ WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]{1,2}|(?:(?![\u3040
 
 
 def cuts(words: list[str]) -> list[int]:
-    """The words before which a long sentence is cut: those whose hash, joint with that of the word before, is the smallest within reach."""
+    """The words before which a long sentence is cut: those whose hash, joint with that of the word before, is the smallest within reach.
+
+    Of equal hashes the first counts, so a few words said over and over stay together. No cut is within reach of an edge.
+    """
     hashes = [xxh3_64_intdigest(w) for w in words]
     pairs = [(3 * a + b) % 2 ** 64 for a, b in zip(hashes, hashes[1:])]
-    return [i + 1 for i, x in enumerate(pairs) if x == min(pairs[max(i - REACH, 0):i + REACH + 1])]
+    return [i + 1 for i in range(REACH, len(pairs) - REACH)
+            if pairs[i] < min(pairs[i - REACH:i]) and pairs[i] == min(pairs[i:i + REACH + 1])]
+
+
+def digest_of(words: list[str], seed: int = 0) -> bytes:
+    """96 bits: among 10**13 pieces, two different ones with the same digest have a chance of under 1 in 1000."""
+    return xxh3_128_digest(" ".join(words), seed)[:12]
 
 
 def pieces(text: str) -> Iterator[tuple[int, int, int, bytes, int, bytes | None]]:
@@ -51,14 +60,14 @@ def pieces(text: str) -> Iterator[tuple[int, int, int, bytes, int, bytes | None]
         words = [w[0].lower() for w in found]
         if not words:
             continue
-        digest = xxh3_128_digest(" ".join(words))
+        digest = digest_of(words)
         if len(words) <= LONG_SENTENCE:
             yield at, sentence.end(), len(words), digest, at, None
             continue
         bounds = [0, *cuts(words), len(words)]
         for a, b in zip(bounds, bounds[1:]):
             start, end = at + found[a].start() if a else at, at + found[b - 1].end() if b < len(words) else sentence.end()
-            yield start, end, b - a, xxh3_128_digest(" ".join(words[a:b]), PART), at, digest
+            yield start, end, b - a, digest_of(words[a:b], PART), at, digest
 
 
 def located_pieces(rows: DataFrame) -> DataFrame:
