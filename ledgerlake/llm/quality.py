@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import WORD_PATTERN, filled, table
+from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.session import stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÑÓÔÖÚÛÜ"
@@ -102,7 +103,8 @@ def learned(known: DataFrame, labels: DataFrame) -> Discriminant:
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, with their columns as they are."""
-    model = learned(measured(docs.select("doc_id", "text")), labels)
+    marked = bounded_broadcast(labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id").distinct())
+    model = learned(measured(docs.select("doc_id", "text").join(marked, "doc_id", "left_semi")), labels)
     whole = measured(docs.select(F.struct("*").alias("row"), F.col("text")))
     return whole.where(model.score() >= least).select("row.*")
 
