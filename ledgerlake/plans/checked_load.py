@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.plans.integrity import conform_to_schema
 from ledgerlake.schema import BANK_TABLES, FOREIGN_KEYS, WIDTHS, columns_of
 from ledgerlake.session import scratch_path, stored
@@ -31,12 +32,21 @@ class RefusedRows(ValueError):
 def refuse(rows: DataFrame, value: Column, keys: DataFrame, rule: str) -> DataFrame:
     """Give ``rule`` to the rows without one whose value is in ``keys`` (one column, ``key``, without repeats).
 
-    Only keys that break a rule are joined. They are few, so a key that most rows share costs nothing extra.
+    Keys that break a rule are mostly few, so a key that most rows share costs nothing extra.
     """
     marked = rows.join(keys.select("key", F.lit(True).alias("hit")), value == F.col("key"), "left")
     return marked.withColumn("rule", F.coalesce("rule", F.when(F.col("hit"), F.lit(rule)))).drop("key", "hit")
 
 
+def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The values of ``column`` that are no id in ``parent``, for ``refuse``.
+
+    They are stored and counted first. Where they are few, as usual, joining them doesn't move the rows.
+    """
+    named = rows.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).distinct()
+    return bounded_broadcast(stored(named.join(parent.select(F.col("id").alias("key")), "key", "left_anti"), "orphans"))
+
+
 def judged(rows: DataFrame, name: str, parents, existing: DataFrame | None = None) -> DataFrame:
     """``rows`` of a table with ``rule``, the first rule that each breaks, null for rows to store.
 
@@ -48,9 +58,7 @@ def judged(rows: DataFrame, name: str, parents, existing: DataFrame | None = Non
     found = rows.withColumn("rule", F.when(too_long, F.lit("length")))
     for child, column, parent in FOREIGN_KEYS:
         if child == name:
-            named = rows.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).distinct()
-            orphans = named.join(parents[parent].select(F.col("id").alias("key")), "key", "left_anti")
-            found = refuse(found, F.col(column), orphans, "foreign_key")
+            found = refuse(found, F.col(column), orphans(rows, column, parents[parent]), "foreign_key")
     if name == "account":
         number = F.rtrim(F.col("number"))
         if existing is not None:

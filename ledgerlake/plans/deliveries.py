@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import rates
-from ledgerlake.plans.checked_load import refuse
+from ledgerlake.plans.checked_load import orphans, refuse
 from ledgerlake.schema import FOREIGN_KEYS, TABLE_DDL, columns_of
 from ledgerlake.session import stored
 from ledgerlake.streaming.sinks import BatchLog
@@ -30,11 +30,12 @@ def load_delivery(rows: DataFrame, delivery: int, tables, log: BatchLog) -> None
         return
     rows = stored(rows.select(*columns_of("operation")), "delivery")
     judged = rows.withColumn("rule", F.lit(None).cast("string"))
-    for column, parent in ((column, parent) for child, column, parent in FOREIGN_KEYS if child == "operation"):
-        used = rows.select(F.col(column).alias("key")).where("key is not null").distinct()
-        judged = refuse(judged, F.col(column), used.join(tables[parent].select(F.col("id").alias("key")), "key", "left_anti"), column)
-    known = log.read("operation", TABLE_DDL["operation"], before=delivery).select(F.col("id").alias("key"))
-    judged = refuse(judged, F.col("id"), known.join(rows.select(F.col("id").alias("key")), "key", "left_semi").distinct(), "stored")
+    for child, column, parent in FOREIGN_KEYS:
+        if child == "operation":
+            judged = refuse(judged, F.col(column), orphans(rows, column, tables[parent]), column)
+    # From here on rows stay where their ids put them, so they are moved once.
+    known = log.read("operation", TABLE_DDL["operation"], before=delivery).select(F.col("id").alias("key")).distinct()
+    judged = refuse(judged, F.col("id"), known, "stored")
     copy = F.row_number().over(Window.partitionBy("id", "rule").orderBy(*columns_of("operation"))) > 1
     judged = stored(judged.withColumn("rule", F.coalesce("rule", F.when(copy, F.lit("copy")))), "judged")
     accepted = judged.where("rule is null").drop("rule")
