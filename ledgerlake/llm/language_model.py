@@ -5,8 +5,8 @@ by their last two bytes; the network predicts the class, and the corpus counts
 tell how likely a word is within it. One more word per class stands for those
 never counted, so every text has a chance and all chances add up to one.
 
-Every task improves its own copy of the network on stretches from all of its
-texts. The copies, which began alike, are then averaged for the next round.
+Every task improves its own copy of the network on every word of its texts.
+The copies, which began alike, are then averaged.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 FREQUENT = 1024  # words that the network tells apart
 ENDINGS = 32  # classes of other words
 COMMON = 300_000  # words whose counts are sent to all tasks; counts of others are joined
-STRETCH, APART = 64, 512  # the network learns from so many words out of so many, all through every text
-ROUNDS = 2
+STRETCH = 64  # words of a text that are read in a row while learning
+ROUNDS = 1  # over all words
 STREAMS = 128  # read side by side while learning
 WORDS_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 10_000
@@ -110,10 +110,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def stretches(numbers: np.ndarray, end: int) -> list[np.ndarray]:
-    """Evenly spaced parts of a text, each behind the word before it."""
-    read = np.concatenate([[end], numbers])
-    return [np.pad(part, (0, STRETCH + 1 - len(part)), constant_values=-1)
-            for part in (read[at:at + STRETCH + 1] for at in range(0, len(numbers), APART))]
+    """A whole text in parts, each behind the word before it. Behind the end of the text they are filled with -1."""
+    read = np.full(-(-len(numbers) // STRETCH) * STRETCH + 1, -1, np.int32)
+    read[0], read[1:len(numbers) + 1] = end, numbers
+    return [read[at:at + STRETCH + 1] for at in range(0, len(numbers), STRETCH)]
 
 
 def trained(texts: DataFrame, known: Vocabulary) -> Network:

@@ -70,6 +70,14 @@ def test_gradients(network):
         assert slope == pytest.approx((chance[1] - chance[0]) / 2e-4, rel=0.05, abs=2e-3), name
 
 
+@pytest.mark.parametrize("length", [1, 63, 64, 65, 2000])
+def test_every_word_is_learned_once(length):
+    text = np.arange(length) + 5
+    parts = language_model.stretches(text, 3)
+    assert [w for part in parts for w in part[1:] if w >= 0] == text.tolist()
+    assert [part[0] for part in parts] == [3, *text[language_model.STRETCH - 1:-1:language_model.STRETCH]]
+
+
 def test_counts_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 4)  # most counts are joined
     texts = ["The cat sat", "the CAT", None, "", " \n", "unseen Éa", "the cat sat", "dog " * 700, "the cat\x1csat"]
