@@ -70,6 +70,30 @@ def test_gradients(network):
         assert slope == pytest.approx((chance[1] - chance[0]) / 2e-4, rel=0.05, abs=2e-3), name
 
 
+def test_many_texts_are_scored_as_if_alone(network):
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(0, 40, n) for n in [*draw.integers(1, 40, recurrent.SIDE_BY_SIDE + 50), 900]]
+    assert network.log_chances(texts, 0) == pytest.approx([network.log_chances([t], 0)[0] for t in texts], rel=1e-5)
+
+
+def test_nothing_is_learned_behind_the_end_of_a_stream(network):
+    text, learned = np.random.default_rng(6).integers(0, 40, 10), []
+    for stream in (text, np.concatenate([text, np.full(6, -1)])):
+        own = Network({k: v.copy() for k, v in network.weights.items()})
+        own.learn(stream[None], {k: np.zeros_like(v) for k, v in own.weights.items()})
+        learned.append(own.weights)
+    unread = np.setdiff1d(np.arange(len(learned[1]["input"])), text[:-1])
+    assert (learned[1]["input"][unread] == network.weights["input"][unread]).all()
+    for name, weights in learned[0].items():
+        assert learned[1][name] == pytest.approx(weights, abs=1e-5), name
+
+
+def test_sums_by_code():
+    codes, rows = np.array([3, -1, 3, 0, -1, 3]), np.arange(24, dtype=np.float32).reshape(6, 4)
+    used, sums = recurrent.sums_by(codes, rows)
+    assert used.tolist() == [-1, 0, 3] and sums.tolist() == [rows[codes == c].sum(0).tolist() for c in used]
+
+
 @pytest.mark.parametrize("length", [1, 63, 64, 65, 2000])
 def test_every_word_is_learned_once(length):
     text = np.arange(length) + 5
